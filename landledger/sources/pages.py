@@ -16,18 +16,24 @@ def host_of(url) -> Column:
     return F.when(F.instr(url, "://") > 0, F.lower(host))
 
 
-def read_pages(listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """Listing and detail fetches as one page table, html unchanged."""
-    listing = listing_pages.select(
+def listing_page_table(listing_pages: DataFrame) -> DataFrame:
+    return listing_pages.select(
         F.lit("listing").alias("kind"), F.col("page_id").alias("id"), "url", "search_id", "page_no",
         "status", "fetched_at", "html",
     )
-    detail = detail_pages.select(
+
+
+def detail_page_table(detail_pages: DataFrame) -> DataFrame:
+    return detail_pages.select(
         F.lit("detail").alias("kind"), F.col("fetch_id").alias("id"), "url",
         F.lit(None).cast("string").alias("search_id"), F.lit(None).cast("int").alias("page_no"),
         "status", "fetched_at", "html",
     )
-    return listing.unionByName(detail)
+
+
+def read_pages(listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """Listing and detail fetches as one page table, html unchanged."""
+    return listing_page_table(listing_pages).unionByName(detail_page_table(detail_pages))
 
 
 def read_page_files(spark: SparkSession, path: str, encoding: str = "GBK") -> DataFrame:
@@ -54,11 +60,10 @@ def archive_pages(pages: DataFrame, path: str) -> DataFrame:
     rows = pages.select(
         "kind", "id", "url", host_of("url").alias("host"), F.to_date("fetched_at").alias("fetch_date"), "html"
     ).dropDuplicates(["kind", "id"])
-    try:
+    from landledger.workspace import path_exists
+
+    if path_exists(spark, path):
         existing = spark.read.parquet(path).select("kind", "id", "host", "fetch_date")
-    except Exception:
-        existing = None
-    if existing is not None:
         rows = rows.join(
             existing,
             (rows.kind == existing.kind) & (rows.id == existing.id)
