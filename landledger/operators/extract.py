@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from landledger.functions import html as H
 from landledger.functions.typing import empty_to_null, stripped, to_decimal
 from landledger.schemas import DETAIL_PREFIX, DETAIL_SLOTS, LISTING_CELLS
-from landledger.workspace import ship_code
+from landledger.workspace import ship_code, spread
 
 DEFAULT_BASE = "http://portal.example/"
 
@@ -195,7 +195,7 @@ def _map_pages(pages: DataFrame, reader, layout, parse_type: T.StructType, html_
             yield pa.RecordBatch.from_arrays(cols, schema=arrow_out)
 
     ship_code()
-    return pages.select(*keep_names, html_col).mapInArrow(run, out_schema)
+    return spread(pages.select(*keep_names, html_col)).mapInArrow(run, out_schema)
 
 
 def parse_listing_pages(pages: DataFrame, layout: ListingLayout = ListingLayout(),

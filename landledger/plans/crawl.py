@@ -18,7 +18,7 @@ from landledger.plans.inputs import load
 from landledger.schemas import TYPED_RECORD_FIELDS
 from landledger.sources import codes, pages as P, searches
 from landledger.sources.feeds import write_feed
-from landledger.workspace import broadcast_if_small, run_dir
+from landledger.workspace import broadcast_if_small, clustered_for, run_dir
 
 RECORD_COLUMNS = [c for c in TYPED_RECORD_FIELDS if c != "url"]
 
@@ -265,6 +265,7 @@ def write_records_by_year(spark: SparkSession, base: str) -> DataFrame:
     """Current records stored partitioned by signing year, read back."""
     path = run_dir(spark, "write_records_by_year") + "/records"
     cur = I.current_records(I.parsed_details(spark, base)).withColumn("sign_year", F.year("date4sign"))
+    cur = clustered_for(cur, ["sign_year"], ["url"])
     cur.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sign_year").parquet(path)
     back = spark.read.parquet(path)
     return back.select("url", "fetch_id", "date4sign", F.col("sign_year").cast("int").alias("sign_year"))

@@ -15,7 +15,7 @@ from landledger.plans import inputs as I
 from landledger.plans.inputs import load
 from landledger.schemas import DATE_FIELDS, DECIMAL_FIELDS
 from landledger.sources import codes, searches
-from landledger.workspace import broadcast_if_small, run_dir
+from landledger.workspace import broadcast_if_small, clustered_for, run_dir
 
 KEY = ["url", "feed_file", "exported_at"]
 
@@ -205,7 +205,7 @@ def answer_saved_searches(spark: SparkSession, base: str, page_size=30, max_page
         "date4sign", "price",
     )
     path = run_dir(spark, "answer_saved_searches") + "/results"
-    out.write.partitionBy("search_id").json(path)
+    clustered_for(out, ["search_id"], ["serial_number"]).write.partitionBy("search_id").json(path)
     back = spark.read.schema(out.schema).json(path)
     return back.select(*out.columns)
 

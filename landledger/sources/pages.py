@@ -70,5 +70,8 @@ def archive_pages(pages: DataFrame, path: str) -> DataFrame:
             & rows.host.eqNullSafe(existing.host) & rows.fetch_date.eqNullSafe(existing.fetch_date),
             "left_anti",
         )
+    from landledger.workspace import clustered_for
+
+    rows = clustered_for(rows, ["host", "fetch_date"], ["kind", "id"])
     rows.write.mode("append").partitionBy("host", "fetch_date").parquet(path)
     return spark.read.parquet(path).select("kind", "id", "url", "host", "fetch_date", "html")

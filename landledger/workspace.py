@@ -55,6 +55,34 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-bound per-row Python work at least one task per core.
+
+    A small table can sit in one file split, which would put all its pages in
+    one task. Only then is it spread round-robin over the default
+    parallelism; a large input already has many more splits than cores and is
+    left as it is, so no shuffle is added at scale. Streams are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def clustered_for(df: DataFrame, partition_cols: list[str], key_cols: list[str]) -> DataFrame:
+    """Prepare ``df`` for a write partitioned by ``partition_cols``.
+
+    Rows are range-partitioned on the partition columns followed by a unique
+    key, so each task writes a contiguous run of partition folders (few files
+    per folder) while a partition value holding a large share of the rows is
+    still cut into many tasks by the key.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in partition_cols + key_cols])
+
+
 def ship_code() -> None:
     """Pickle this package's functions by value, so Python workers need no install."""
     import landledger
