@@ -13,6 +13,8 @@ cleaning happen in Spark expressions.
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 # Elements that never have content.
@@ -146,8 +148,8 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
-def parse(html: str | None) -> Element:
-    """The element tree of one page; an empty or missing page gives an empty tree."""
+def parse_stdlib(html: str | None) -> Element:
+    """The element tree built with the standard library's tokenizer (slower; kept as a cross-check)."""
     builder = _TreeBuilder()
     if html:
         builder.feed(html)
@@ -155,6 +157,109 @@ def parse(html: str | None) -> Element:
     return builder.root
 
 
+# One token of markup: comment, declaration or processing instruction, end tag, start tag, or text.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)"
+    r"|</([A-Za-z][^\s/>]*)[^>]*(?:>|\Z)"
+    r"|<([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|[^<]+"
+    r"|<",
+    re.S,
+)
+ATTR = re.compile(r"""([^\s"'=<>/`][^\s"'=<>/`]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+RAW_TEXT_END = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style")}
+
+
+def _attributes(text: str) -> dict:
+    out = {}
+    for m in ATTR.finditer(text):
+        name = m.group(1).lower()
+        if name in out:
+            continue
+        value = m.group(2)
+        if value is None:
+            value = m.group(3)
+        if value is None:
+            value = m.group(4)
+        if value is None:
+            value = ""
+        elif "&" in value:
+            value = unescape(value)
+        out[name] = value
+    return out
+
+
+def parse(html: str | None) -> Element:
+    """The element tree of one page; an empty or missing page gives an empty tree.
+
+    A single regular expression cuts the page into tokens, and a small stack
+    machine builds the tree with the implied closes of ``IMPLIED_CLOSE``.
+    Adjacent text pieces form one text node, as in a browser's tree.
+    """
+    root = Element("#document", {}, None)
+    if not html:
+        return root
+    stack = [root]
+    pos, n = 0, len(html)
+    match = TOKEN.match
+
+    def add_text(text):
+        if "&" in text:
+            text = unescape(text)
+        kids = stack[-1].children
+        if kids and isinstance(kids[-1], str):
+            kids[-1] += text
+        else:
+            kids.append(text)
+
+    while pos < n:
+        m = match(html, pos)
+        pos = m.end()
+        end_tag, start_tag, attr_text = m.groups()
+        if start_tag is not None:
+            tag = start_tag.lower()
+            closed = attr_text.rstrip().endswith("/")
+            rule = IMPLIED_CLOSE.get(tag)
+            if rule is not None:
+                targets, barriers = rule
+                for i in range(len(stack) - 1, 0, -1):
+                    t = stack[i].tag
+                    if t in targets:
+                        del stack[i:]
+                        break
+                    if t in barriers:
+                        break
+            parent = stack[-1]
+            el = Element(tag, _attributes(attr_text) if attr_text else {}, parent)
+            parent.children.append(el)
+            if closed or tag in VOID_TAGS:
+                continue
+            if tag in RAW_TEXT_END:
+                close = RAW_TEXT_END[tag].search(html, pos)
+                stop = close.start() if close else n
+                if stop > pos:
+                    el.children.append(html[pos:stop])
+                pos = close.end() if close else n
+                continue
+            stack.append(el)
+        elif end_tag is not None:
+            tag = end_tag.lower()
+            for i in range(len(stack) - 1, 0, -1):
+                t = stack[i].tag
+                if t == tag:
+                    del stack[i:]
+                    break
+                if tag in TABLE_SCOPED and t == "table":
+                    break
+        else:
+            token = m.group(0)
+            if token.startswith("<") and len(token) > 1:
+                continue
+            add_text(token)
+    return root
+
+
 def elements_by_id(root: Element) -> dict:
     """Map each id to its first element in document order."""
     out = {}

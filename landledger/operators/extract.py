@@ -160,19 +160,21 @@ def read_listing_page(html: str | None, layout: ListingLayout) -> dict:
 
 def read_detail_page(html: str | None, layout: DetailLayout) -> dict:
     root = H.parse(html)
-    ids = H.elements_by_id(root)
-    slots = {}
-    for name, slot in layout.slots:
-        el = ids.get(f"{layout.prefix}_{slot}_ctrl")
-        slots[name] = None if el is None else el.first_direct_text()
-    payments = []
-    for tr in root.iter():
-        if tr.tag == "tr" and layout.payment_attr in tr.attrs:
+    ids, payments = {}, []
+    for el in root.iter():
+        i = el.attrs.get("id")
+        if i is not None and i not in ids:
+            ids[i] = el
+        if el.tag == "tr" and layout.payment_attr in el.attrs:
             payments.append([
-                t for td in tr.child_elements("td")
+                t for td in el.child_elements("td")
                 for span in td.child_elements("span")
                 for t in span.direct_texts()
             ])
+    slots = {}
+    for name, slot in layout.slots:
+        el = ids.get(f"{layout.prefix}_{slot}_ctrl")
+        slots[name] = None if el is None else el.first_direct_text()
     return {
         "has_table": f"{layout.prefix}_{layout.record_table}" in ids,
         "slots": slots,

@@ -183,3 +183,28 @@ def test_payment_folding_keeps_last_of_a_repeated_term(spark):
               df.select("fetch_id", clean.nested_payments(F.col("payments"), compat=True).alias("p")).collect()}
     assert compat[2] is None and compat[3] is None
     assert [(e.term, list(e.fields)) for e in compat[1]] == [("1", ["c", "d"])]
+
+
+@pytest.mark.parametrize("page", [LISTING, DETAIL, REJECTED, "<p>a &amp; b<p>c<script>if (a<b) {}</script>d", "", "<td>x"])
+def test_fast_tokenizer_builds_the_same_tree(page):
+    from landledger.functions import html as H
+
+    def shape(node):
+        if isinstance(node, str):
+            return node
+        return (node.tag, sorted(node.attrs.items()), [shape(c) for c in node.children])
+
+    def merged(node):
+        # The standard tokenizer may split one text run into pieces; a tree holds one text node.
+        if isinstance(node, str):
+            return node
+        kids = []
+        for c in node[2]:
+            c = merged(c)
+            if isinstance(c, str) and kids and isinstance(kids[-1], str):
+                kids[-1] += c
+            else:
+                kids.append(c)
+        return (node[0], node[1], kids)
+
+    assert shape(H.parse(page)) == merged(shape(H.parse_stdlib(page)))
