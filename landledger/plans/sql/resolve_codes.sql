@@ -9,7 +9,7 @@ WITH resolved AS (
   LEFT JOIN (
     SELECT name, min(district_code) AS code FROM (
       SELECT district_name AS name, district_code FROM districts
-      UNION ALL SELECT city_name || district_name, district_code FROM districts WHERE length(district_code) > length(city_code)
+      UNION ALL SELECT city_name || district_name, district_code FROM districts
     ) GROUP BY name HAVING count(DISTINCT district_code) = 1
   ) d ON trim(r.district, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) = d.name
 )

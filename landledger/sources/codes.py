@@ -101,9 +101,8 @@ def district_scope(districts: DataFrame) -> DataFrame:
 
 def district_codes(districts: DataFrame) -> DataFrame:
     """(name, code): names that identify exactly one district code, bare or city-prefixed."""
-    d = districts.where(F.length("district_code") > F.length("city_code"))
     forms = districts.select(F.col("district_name").alias("name"), "district_code").unionByName(
-        d.select(F.concat("city_name", "district_name").alias("name"), "district_code")
+        districts.select(F.concat("city_name", "district_name").alias("name"), "district_code")
     )
     return forms.groupBy("name").agg(
         F.countDistinct("district_code").alias("n"), F.min("district_code").alias("code")

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PAGE_COLUMNS = ["kind", "id", "url", "search_id", "page_no", "status", "fetched_at", "html"]
+# The archive's columns; the partition columns are named with their types so no value is re-typed on read.
+ARCHIVE_SCHEMA = "kind string, id bigint, url string, html string, host string, fetch_date date"
 
 
 def host_of(url) -> Column:
@@ -63,7 +65,7 @@ def archive_pages(pages: DataFrame, path: str) -> DataFrame:
     from landledger.workspace import path_exists
 
     if path_exists(spark, path):
-        existing = spark.read.parquet(path).select("kind", "id", "host", "fetch_date")
+        existing = spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select("kind", "id", "host", "fetch_date")
         rows = rows.join(
             existing,
             (rows.kind == existing.kind) & (rows.id == existing.id)
@@ -74,4 +76,4 @@ def archive_pages(pages: DataFrame, path: str) -> DataFrame:
 
     rows = clustered_for(rows, ["host", "fetch_date"], ["kind", "id"])
     rows.write.mode("append").partitionBy("host", "fetch_date").parquet(path)
-    return spark.read.parquet(path).select("kind", "id", "url", "host", "fetch_date", "html")
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select("kind", "id", "url", "host", "fetch_date", "html")
