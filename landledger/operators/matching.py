@@ -60,17 +60,25 @@ def _search_keys(plans: DataFrame) -> DataFrame:
     return plans.withColumn("_key", F.explode(keys))
 
 
-def _record_keys(records: DataFrame, date_col: str) -> DataFrame:
-    keys = F.array(
-        F.concat(F.lit("d|"), stripped("district")),
-        F.concat(F.lit("u|"), stripped("use")),
-        F.concat(F.lit("s|"), stripped("supply")),
-        F.concat(F.lit("y|"), F.year(date_col).cast("string")),
-        F.lit("*"),
-    )
+def _record_keys(records: DataFrame, date_col: str, kinds: set[str] | None = None) -> DataFrame:
+    """Each record once per driving-key kind in ``kinds`` (all five when None)."""
+    by_kind = {
+        "d": F.concat(F.lit("d|"), stripped("district")),
+        "u": F.concat(F.lit("u|"), stripped("use")),
+        "s": F.concat(F.lit("s|"), stripped("supply")),
+        "y": F.concat(F.lit("y|"), F.year(date_col).cast("string")),
+        "*": F.lit("*"),
+    }
+    keys = F.array(*[k for kind, k in by_kind.items() if kinds is None or kind in kinds])
     return records.withColumn("_key", F.explode(F.filter(keys, lambda k: k.isNotNull())))
 
 
+def key_kinds(keyed_searches: DataFrame) -> set[str]:
+    """The driving-key kinds the searches use: at most five values, so collecting them is bounded."""
+    rows = keyed_searches.select(F.substring("_key", 1, 1).alias("k")).distinct().collect()
+    return {r.k for r in rows}
+
+
 def matches_search(date_col: str = "date4sign"):
     """The full predicate of a (record, search) pair, with the search's columns prefixed ``q_``."""
     def cond(c, test):
@@ -98,10 +106,11 @@ def search_many(records: DataFrame, plans: DataFrame, date_col: str = "date4sign
     the record's columns plus ``search_id`` and the other ``search_cols``.
     """
     keyed = _search_keys(plans)
+    kinds = None if records.isStreaming else key_kinds(keyed)
     q = keyed.select([F.col(c).alias(f"q_{c}") for c in keyed.columns])
     if broadcast:
         q = broadcast_if_small(q)
-    r = _record_keys(records, date_col)
+    r = _record_keys(records, date_col, kinds)
     joined = r.join(q, r["_key"] == q["q__key"]).where(matches_search(date_col))
     extra = [F.col(f"q_{c}").alias(c) for c in search_cols]
     return joined.select(*extra, *[F.col(c) for c in records.columns])
