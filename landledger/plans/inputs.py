@@ -27,9 +27,18 @@ def typed_searches(spark, base) -> DataFrame:
 
 
 def search_plans(spark, base) -> DataFrame:
+    """Non-empty saved searches with the names each reaches, checkpointed once.
+
+    The plans hold one row per search and are read several times (size check,
+    key kinds, the join itself), so they are computed once and kept in the
+    shared checkpoint folder.
+    """
     from landledger.operators.matching import search_plans
+    from landledger.workspace import checkpointed
 
-    return search_plans(typed_searches(spark, base), district_scope(spark, base), category_scope(spark, base))
+    return checkpointed(
+        search_plans(typed_searches(spark, base), district_scope(spark, base), category_scope(spark, base))
+    )
 
 
 def typed_feed(spark, base) -> DataFrame:
