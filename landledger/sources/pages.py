@@ -39,11 +39,17 @@ def read_pages(listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
 
 
 def read_page_files(spark: SparkSession, path: str, encoding: str = "GBK") -> DataFrame:
-    """Saved page bodies in a folder as a page table (url is the file path)."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    """Saved page bodies in a folder as a page table (url is the file path).
+
+    Bytes that do not decode become U+FFFD, so one damaged page does not stop
+    the load; the page's other text is kept for extraction.
+    """
     from landledger.sources.feeds import decode_lines
+    from landledger.workspace import ship_code
 
-    html = decode_lines(encoding)(F.col("content"))
+    ship_code()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    html = decode_lines(encoding, "replace")(F.col("content"))
     return files.select(
         F.lit("detail").alias("kind"), F.xxhash64("path").alias("id"), F.col("path").alias("url"),
         F.lit(None).cast("string").alias("search_id"), F.lit(None).cast("int").alias("page_no"),

@@ -208,3 +208,16 @@ def test_fast_tokenizer_builds_the_same_tree(page):
         return (node[0], node[1], kids)
 
     assert shape(H.parse(page)) == merged(shape(H.parse_stdlib(page)))
+
+
+def test_saved_page_files_are_read_and_extracted(spark, scratch):
+    from landledger.sources.pages import read_page_files
+
+    (scratch / "a.html").write_bytes(DETAIL.encode("gbk"))
+    (scratch / "b.html").write_bytes(REJECTED.encode("gbk") + b"\xff")
+    pages = read_page_files(spark, str(scratch))
+    assert pages.count() == 2
+    parsed = extract.parse_detail_pages(pages.select(F.col("id").alias("fetch_id"), "url", "html"))
+    flags = sorted((r.url.endswith("a.html"), r.has_table) for r in extract.detail_flags(parsed).collect())
+    assert flags == [(False, False), (True, True)]
+    assert extract.detail_slots(parsed).collect()[0].approvedby == "甲区"
