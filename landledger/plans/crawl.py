@@ -18,7 +18,7 @@ from landledger.plans.inputs import load
 from landledger.schemas import TYPED_RECORD_FIELDS
 from landledger.sources import codes, pages as P, searches
 from landledger.sources.feeds import write_feed
-from landledger.workspace import broadcast_if_small, clustered_for, run_dir
+from landledger.workspace import broadcast_if_small, clustered_for, path_exists, run_dir
 
 RECORD_COLUMNS = [c for c in TYPED_RECORD_FIELDS if c != "url"]
 
@@ -252,9 +252,13 @@ def ingest_detail_pages(spark: SparkSession, base: str, target: str | None = Non
     parsed = I.parsed_details(spark, base)
     parsed.write.mode("overwrite").parquet(target + "/parsed")
     parsed = spark.read.parquet(target + "/parsed")
-    extract.detail_flags(parsed, keep=("fetch_id", "url", "fetched_at", "status")).where("not has_table").drop(
-        "has_table"
-    ).write.mode("append").parquet(target + "/rejects")
+    rejects = extract.detail_flags(parsed, keep=("fetch_id", "url", "fetched_at", "status")).where(
+        "not has_table"
+    ).drop("has_table")
+    if path_exists(spark, target + "/rejects"):
+        held = spark.read.parquet(target + "/rejects").select("fetch_id")
+        rejects = rejects.join(held, "fetch_id", "left_anti")
+    rejects.write.mode("append").parquet(target + "/rejects")
     records = I.typed_records(parsed)
     cur = latest.upsert_latest(records, target + "/records", ["url"], ["fetched_at", "fetch_id"])
     P.archive_pages(P.detail_page_table(load(spark, base, "detail_pages")), target + "/archive")

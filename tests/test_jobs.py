@@ -70,6 +70,8 @@ def test_ingest_is_idempotent_and_one_per_url(spark, base, scratch):
     assert again.count() == again.select("url").distinct().count()
     want = latest.latest_records(I.typed_records(I.parsed_details(spark, base)))
     assert spark_rows(again.select(*want.columns))[1] == spark_rows(want)[1]
+    rejects = spark.read.parquet(target + "/rejects")
+    assert rejects.count() == rejects.select("fetch_id").distinct().count()
 
 
 def test_recrawl_and_coverage_agree(spark, base):
