@@ -27,14 +27,18 @@ def number_rows(df: DataFrame, by: list[str], order: list[Column], name: str = "
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
+    # Range partitioning samples its input in a job of its own; materialise the
+    # input once so that sampling and numbering do not both recompute it.
+    df = checkpointed(df)
+    # From a fixed input, the sampled boundaries, the partition contents and the
+    # order inside each partition (a total order) are all deterministic, so the
+    # row ids agree between the count branch and the numbering branch.
     tagged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    # Fix partition boundaries and row ids before they are used twice.
-    tagged = checkpointed(tagged)
     stats = tagged.groupBy("_pid", *by).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1

@@ -80,3 +80,23 @@ def test_recrawl_and_coverage_agree(spark, base):
     links = {r.link for r in I.raw_listings(spark, base).where("link != ''").select("link").distinct().collect()}
     assert set(queue) | details == links
     assert not set(queue) & details
+
+
+def test_detail_revisions_equal_a_brute_force_diff(spark, base):
+    from landledger.operators import clean, extract
+    from landledger.schemas import DETAIL_FIELDS
+
+    got = Counter(tuple(r) for r in pages.detail_revisions(spark, base).collect())
+    parsed = I.parsed_details(spark, base, cols=("fetch_id", "url", "fetched_at"))
+    raw = clean.fill_missing(extract.detail_slots(parsed, keep=("fetch_id", "url", "fetched_at"))).collect()
+    by_url = {}
+    for r in raw:
+        by_url.setdefault(r.url, []).append(r)
+    want = Counter()
+    for url, fetches in by_url.items():
+        fetches.sort(key=lambda r: (r.fetched_at, r.fetch_id))
+        for prev, cur in zip(fetches, fetches[1:]):
+            for f in DETAIL_FIELDS:
+                if prev[f] != cur[f]:
+                    want[(cur.fetch_id, f, url, prev.fetch_id, prev[f], cur[f])] += 1
+    assert got == want
