@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landledger.workspace import broadcast_if_small, checkpointed
+from landledger.workspace import checkpointed
 
 # get_page answers pages up to this depth with a bounded top-k instead of a full numbering.
 TOP_K_LIMIT = 100_000
@@ -44,7 +44,9 @@ def number_rows(df: DataFrame, by: list[str], order: list[Column], name: str = "
         Window.unboundedPreceding, -1
     )
     stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    stats = broadcast_if_small(stats.select([F.col(c).alias(f"_s{c}") for c in stats.columns]))
+    # One row per (partition, group): adaptive execution measures it and
+    # broadcasts it; counting it first would shuffle every row an extra time.
+    stats = stats.select([F.col(c).alias(f"_s{c}") for c in stats.columns])
     cond = tagged["_pid"] == stats["_s_pid"]
     for c in by:
         cond = cond & tagged[c].eqNullSafe(stats[f"_s{c}"])
