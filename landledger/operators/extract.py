@@ -270,6 +270,16 @@ def form_fields(parsed: DataFrame, keep=("page_id",)) -> DataFrame:
     )
 
 
+def form_values(parsed: DataFrame, ids, defaults: dict | None = None, keep=("page_id",)) -> DataFrame:
+    """One column per input id with the page's value, or ``defaults[id]`` when the page lacks it."""
+    defaults = defaults or {}
+    values = F.map_from_entries(F.transform("parsed.inputs", lambda x: F.struct(x["field_id"], x["value"])))
+    return parsed.select(*keep, values.alias("_v")).select(
+        *keep,
+        *[F.coalesce(F.try_element_at("_v", F.lit(i)), F.lit(defaults.get(i)).cast("string")).alias(i) for i in ids],
+    )
+
+
 def _dashed_date(c) -> F.Column:
     s = stripped(c)
     return F.when(s.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(s, "yyyy-M-d"))
@@ -346,6 +356,6 @@ def detail_payments(parsed: DataFrame, keep=("fetch_id",)) -> DataFrame:
 __all__ = [
     "ListingLayout", "DetailLayout", "parse_listing_pages", "parse_detail_pages",
     "listing_rows", "anchor_label", "absolute_link", "unpacked_cells", "extract_listings",
-    "extract_page_count", "form_fields", "search_state", "detail_flags", "detail_slots",
+    "extract_page_count", "form_fields", "form_values", "search_state", "detail_flags", "detail_slots",
     "detail_payments",
 ]

@@ -7,10 +7,33 @@ lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def read_code_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """A name → code JSON object file as rows of the code table, in entry order.
+
+    Duplicate names are all kept, each with its own ordinal, so the later
+    entry can win on resolution while every code stays searchable. The parent
+    of a code of digits is its longest proper prefix that is itself a code.
+    """
+    text = spark.read.text(path, wholetext=True)
+    entries = text.select(F.posexplode(F.map_entries(F.from_json("value", "map<string,string>"))).alias("pos", "e"))
+    codes = entries.select(
+        F.lit(kind).alias("kind"), (F.col("pos") + 1).cast("int").alias("ordinal"),
+        F.col("e.key").alias("name"), F.col("e.value").alias("code"),
+    )
+    prefixes = codes.where(F.col("code").rlike("^[0-9]+$")).select(
+        "ordinal", "code", F.explode(F.sequence(F.lit(1), F.length("code") - 1)).alias("n")
+    ).where("n >= 1").select("ordinal", F.expr("substring(code, 1, n)").alias("prefix"), "n")
+    known = codes.select(F.col("code").alias("prefix")).distinct()
+    parents = prefixes.join(F.broadcast(known), "prefix").groupBy("ordinal").agg(
+        F.max_by("prefix", "n").alias("parent_code")
+    )
+    return codes.join(parents, "ordinal", "left").select("kind", "ordinal", "name", "code", "parent_code")
+
+
 def read_codes(land_codes: DataFrame) -> DataFrame:
     """One row per (kind, name): the later entry's code, entry count and all codes in order."""
     return land_codes.dropDuplicates(["kind", "ordinal"]).groupBy("kind", "name").agg(

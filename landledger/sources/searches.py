@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.functions.typing import stripped, to_decimal
@@ -14,6 +14,28 @@ CATEGORIES = ["district", "use", "supply"]
 RESOLVED_MARK = CODE_MARK + "~"
 
 
+# A saved search document: JSON with these optional keys.
+SEARCH_DOCUMENT = (
+    "date string, district string, use string, supply string, idnumber string, location string, "
+    "area string, SortByDate boolean, SortByTime boolean"
+)
+
+
+def read_search_files(spark: SparkSession, path: str) -> DataFrame:
+    """Saved search documents (one JSON object per file under ``path``) in the searches table's shape.
+
+    The file path is the search id and its modification time the submission
+    time. Flags must be JSON booleans; a flag given as text is NULL, never true.
+    """
+    docs = spark.read.schema(SEARCH_DOCUMENT).option("multiLine", True).option("recursiveFileLookup", True).json(path)
+    return docs.select(
+        F.col("_metadata.file_path").alias("search_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("submitted_at"),
+        F.col("date").alias("date_range"), "district", "use", "supply", "idnumber", "location", "area",
+        F.col("SortByDate").alias("sort_by_date"), F.col("SortByTime").alias("sort_by_time"),
+    )
+
+
 def present(c) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return c.isNotNull() & (c != "")
