@@ -24,10 +24,13 @@ def with_host(spark: SparkSession, base: str) -> DataFrame:
     return read_pages(spark, base).select("kind", "id", "url", P.host_of("url").alias("host"))
 
 
-def archive_pages(spark: SparkSession, base: str) -> DataFrame:
-    """Every fetch archived by host and fetch date, read back; re-running adds nothing."""
-    path = run_dir(spark, "archive_pages") + "/archive"
-    P.archive_pages(read_pages(spark, base), path)
+def archive_pages(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Every fetch archived by host and fetch date, read back.
+
+    ``path`` is the archive; running the job again on it adds only fetches it
+    does not hold yet. Without ``path`` a fresh archive is started.
+    """
+    path = path or run_dir(spark, "archive_pages") + "/archive"
     return P.archive_pages(read_pages(spark, base), path)
 
 

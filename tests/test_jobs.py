@@ -100,3 +100,31 @@ def test_detail_revisions_equal_a_brute_force_diff(spark, base):
                 if prev[f] != cur[f]:
                     want[(cur.fetch_id, f, url, prev.fetch_id, prev[f], cur[f])] += 1
     assert got == want
+
+
+def test_hot_parcels_match_a_python_count(spark, base):
+    from landledger.plans import reports
+
+    got = reports.hot_parcels(spark, base, top=5).orderBy("rank").collect()
+    rows = I.raw_listings(spark, base, cols=("page_id", "search_id"), where="status = 200").where("link != ''")
+    rows = rows.select("link", "page_id", "search_id").collect()
+    counts = Counter(r.link for r in rows)
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+    assert [(r.link, r.n_listing_rows, r["rank"]) for r in got] == [(k, n, i + 1) for i, (k, n) in enumerate(ranked)]
+    top = got[0]
+    assert top.n_pages == len({r.page_id for r in rows if r.link == top.link})
+    assert top.n_searches == len({r.search_id for r in rows if r.link == top.link and r.search_id is not None})
+    assert abs(top.share - top.n_listing_rows / len(rows)) < 1e-6
+
+
+def test_coverage_counts_every_listing_row(spark, base):
+    from landledger.plans import reports
+
+    cov = reports.listing_record_coverage(spark, base).collect()
+    rows = I.typed_listings(spark, base, cols=("page_id",), where="status = 200")
+    assert sum(r.n_rows for r in cov) == rows.count()
+    linked = rows.join(I.current_records(I.parsed_details(spark, base)).select("url"), rows.link == F.col("url"))
+    assert sum(r.n_linked for r in cov) == linked.count()
+    mism = crawl.listing_detail_mismatches(spark, base).select("page_id", "row_pos").distinct().collect()
+    status = {r.page_id for r in I.load(spark, base, "listing_pages").where("status = 200").select("page_id").collect()}
+    assert sum(r.n_mismatched for r in cov) == sum(1 for r in mism if r.page_id in status)
