@@ -36,12 +36,22 @@ def compare(c: Column, op, value) -> Column:
     )
 
 
-def filter_date(df: DataFrame, start=None, end=None, col: str = "date4sign") -> DataFrame:
-    """Signing date within a range open at either end; both ends inclusive."""
+def filter_date(df: DataFrame, start=None, end=None, col: str = "date4sign",
+                year_col: str = "sign_year") -> DataFrame:
+    """Signing date within a range open at either end; both ends inclusive.
+
+    On a table stored by signing year (a ``year_col`` partition column), the
+    matching year bounds are added too, so only those partitions are read.
+    """
+    by_year = year_col in df.columns
     if _given(start):
         df = df.where(F.col(col) >= F.lit(start).cast("date"))
+        if by_year:
+            df = df.where(F.col(year_col) >= F.year(F.lit(start).cast("date")))
     if _given(end):
         df = df.where(F.col(col) <= F.lit(end).cast("date"))
+        if by_year:
+            df = df.where(F.col(year_col) <= F.year(F.lit(end).cast("date")))
     return df
 
 

@@ -54,3 +54,15 @@ def test_flagship_keeps_one_row_per_link(spark, base):
     assert df.count() == df.select("link").distinct().count()
     ranks = sorted(r["rank"] for r in df.select("rank").collect())
     assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_date_search_on_records_by_year_reads_only_those_years(spark, base):
+    from landledger.operators import filters
+
+    table = crawl.write_records_by_year(spark, base)
+    path = table.inputFiles()[0].rsplit("/sign_year=", 1)[0]
+    stored = spark.read.parquet(path)
+    hits = filters.filter_date(stored, "2019-01-01", "2019-12-31")
+    scan = next(line for line in plan(hits).split("\n") if "FileScan parquet" in line)
+    assert "PartitionFilters: [isnotnull(sign_year" in scan and "2019" in scan
+    assert hits.count() == filters.filter_date(stored.drop("sign_year"), "2019-01-01", "2019-12-31").count()
