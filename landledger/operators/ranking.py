@@ -98,6 +98,31 @@ def number_results(matches: DataFrame, page_size: int = 30, date_col: str = "dat
     )
 
 
+def cap_candidates(matches: DataFrame, limit: int, date_col: str = "date4sign", time_col: str = "exported_at"
+                   ) -> DataFrame:
+    """The matches that can rank within the first ``limit`` of their search, and possibly a few more.
+
+    Matches are counted per search and day of their sort key (the signing
+    date, or the day of the time column), a table of searches × days. A day
+    is kept when fewer than ``limit`` matches of its search come before it in
+    the result order; every row ranked ahead of a kept row lies in a kept
+    day, so numbering only the kept rows gives the same first ``limit``
+    ranks. A hot search is cut down before any row of it is shuffled for
+    numbering.
+    """
+    day = F.when(F.col("sort") == "time", F.to_date(F.col(time_col))).otherwise(F.col(date_col))
+    keyed = matches.withColumn("_day", day)
+    per_day = keyed.groupBy("search_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("search_id").orderBy(F.col("_day").desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    kept = per_day.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).where(
+        F.col("_before") < limit
+    ).select(F.col("search_id").alias("_k_search"), F.col("_day").alias("_k_day"))
+    cond = (keyed["search_id"] == kept["_k_search"]) & keyed["_day"].eqNullSafe(kept["_k_day"])
+    return keyed.join(kept, cond, "left_semi").drop("_day")
+
+
 def cap_results(numbered: DataFrame, max_pages: int | None = 200) -> DataFrame:
     """Only the matches on the first ``max_pages`` result pages; ``None`` lifts the cap."""
     return numbered if max_pages is None else numbered.where(F.col("page_no") <= max_pages)

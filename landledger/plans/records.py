@@ -171,9 +171,12 @@ def search_many(spark: SparkSession, base: str) -> DataFrame:
     return m.select("search_id", "url", "date4sign")
 
 
-def _numbered(spark, base, page_size=30):
+def _numbered(spark, base, page_size=30, max_pages=None):
     m = matching.search_many(I.current_feed(spark, base), I.search_plans(spark, base))
-    return ranking.number_results(m.select("search_id", "sort", "url", "date4sign", "exported_at"), page_size)
+    m = m.select("search_id", "sort", "url", "date4sign", "exported_at")
+    if max_pages is not None:
+        m = ranking.cap_candidates(m, max_pages * page_size)
+    return ranking.number_results(m, page_size)
 
 
 def number_results(spark: SparkSession, base: str, page_size=30) -> DataFrame:
@@ -183,7 +186,7 @@ def number_results(spark: SparkSession, base: str, page_size=30) -> DataFrame:
 
 def cap_results(spark: SparkSession, base: str, page_size=30, max_pages=200) -> DataFrame:
     """Per search, only the matches on its first ``max_pages`` result pages."""
-    return ranking.cap_results(_numbered(spark, base, page_size), max_pages).select(
+    return ranking.cap_results(_numbered(spark, base, page_size, max_pages), max_pages).select(
         "search_id", "url", "serial_number", "page_no"
     )
 
@@ -199,6 +202,8 @@ def answer_saved_searches(spark: SparkSession, base: str, page_size=30, max_page
     """Every saved search answered with the portal's numbering and cap, one result feed per search."""
     records = I.current_feed(spark, base)
     m = matching.search_many(records, I.search_plans(spark, base))
+    if max_pages is not None:
+        m = ranking.cap_candidates(m, max_pages * page_size)
     numbered = ranking.number_results(m, page_size)
     out = ranking.cap_results(numbered, max_pages).select(
         "search_id", "url", "serial_number", "page_no", "district", "location", "area", "use", "supply",

@@ -128,3 +128,11 @@ def test_coverage_counts_every_listing_row(spark, base):
     mism = crawl.listing_detail_mismatches(spark, base).select("page_id", "row_pos").distinct().collect()
     status = {r.page_id for r in I.load(spark, base, "listing_pages").where("status = 200").select("page_id").collect()}
     assert sum(r.n_mismatched for r in cov) == sum(1 for r in mism if r.page_id in status)
+
+
+@pytest.mark.parametrize("cap", [1, 2, 5])
+def test_small_caps_keep_the_leading_ranks(spark, base, cap):
+    full = {(r.search_id, r.url): r.serial_number for r in records.number_results(spark, base, page_size=3).collect()}
+    capped = {(r.search_id, r.url): r.serial_number
+              for r in records.cap_results(spark, base, page_size=3, max_pages=cap).collect()}
+    assert capped == {k: v for k, v in full.items() if v <= 3 * cap}
