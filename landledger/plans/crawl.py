@@ -105,7 +105,10 @@ def crawl_listing_details(spark: SparkSession, base: str) -> DataFrame:
         path + "/rejects"
     )
     rows = _links(spark, base)
-    link_rows = rows.groupBy("link").agg(F.count(F.lit(1)).alias("n_listing_rows"))
+    # One row per link, used for the re-crawl queue and the records: stored once
+    # so the listing pages are parsed once.
+    rows.groupBy("link").agg(F.count(F.lit(1)).alias("n_listing_rows")).write.parquet(path + "/links")
+    link_rows = spark.read.parquet(path + "/links")
     status = extract.detail_flags(parsed).groupBy("url").agg(
         F.count(F.lit(1)).alias("n_attempts"), F.max(F.col("has_table").cast("int")).alias("covered")
     )
@@ -269,7 +272,7 @@ def write_records_by_year(spark: SparkSession, base: str) -> DataFrame:
     """Current records stored partitioned by signing year, read back."""
     path = run_dir(spark, "write_records_by_year") + "/records"
     cur = I.current_records(I.parsed_details(spark, base)).withColumn("sign_year", F.year("date4sign"))
-    cur = clustered_for(cur, ["sign_year"], ["url"])
+    cur = clustered_for(cur, ["sign_year"], ["url"], materialize=True)
     cur.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sign_year").parquet(path)
     back = spark.read.parquet(path)
     return back.select("url", "fetch_id", "date4sign", F.col("sign_year").cast("int").alias("sign_year"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landledger.plans import inputs as I
+from landledger.workspace import checkpointed
 
 
 def hot_parcels(spark: SparkSession, base: str, top: int = 100) -> DataFrame:
@@ -28,19 +29,21 @@ def hot_parcels(spark: SparkSession, base: str, top: int = 100) -> DataFrame:
     rows = I.raw_listings(spark, base, cols=("page_id", "search_id"), where="status = 200").where(
         F.col("link") != ""
     )
-    per_link = rows.groupBy("link").agg(
+    # The per-link counts feed both the grand total and the top-k, so they are
+    # stored once: reading them twice is far cheaper than parsing the pages twice.
+    per_link = checkpointed(rows.groupBy("link").agg(
         F.count(F.lit(1)).alias("n_listing_rows"),
         F.count_distinct("search_id").alias("n_searches"),
         F.count_distinct("page_id").alias("n_pages"),
-    )
+    ))
     order = [F.col("n_listing_rows").desc(), F.col("link").asc()]
+    # The grand total is a scalar subquery, so no row is paired with a copy of it.
+    total = per_link.agg(F.sum("n_listing_rows")).scalar()
     # A top-k report: only ``top`` rows reach the ranking window.
     best = per_link.orderBy(*order).limit(top)
-    total = rows.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    ranked = best.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    return ranked.select(
+    return best.select(
         "link", "n_listing_rows", "n_searches", "n_pages",
-        F.round(F.col("n_listing_rows") / F.col("_total"), 6).alias("share"),
+        F.round(F.col("n_listing_rows") / total, 6).alias("share"),
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
     )
 

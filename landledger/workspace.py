@@ -71,14 +71,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def clustered_for(df: DataFrame, partition_cols: list[str], key_cols: list[str]) -> DataFrame:
+def clustered_for(df: DataFrame, partition_cols: list[str], key_cols: list[str],
+                  materialize: bool = False) -> DataFrame:
     """Prepare ``df`` for a write partitioned by ``partition_cols``.
 
     Rows are range-partitioned on the partition columns followed by a unique
     key, so each task writes a contiguous run of partition folders (few files
     per folder) while a partition value holding a large share of the rows is
-    still cut into many tasks by the key.
+    still cut into many tasks by the key. Range partitioning samples its input
+    in a job of its own; ``materialize`` checkpoints the input first, for
+    inputs that are costly to compute twice (parsed pages, for instance).
     """
+    if materialize:
+        df = checkpointed(df)
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in partition_cols + key_cols])
 
