@@ -2,11 +2,14 @@
 
 Every search gets one *driving key*: the district names it reaches, else the
 land-use names, else the supply names, else the signing years of a bounded
-date range, else the catch-all key. Each record emits one key of each kind.
-A single broadcast hash join on the key pairs every record with the searches
-that can match it, and the full predicate then decides. Because a record has
-one district, one use, one supply and one year, each (search, record) pair is
-produced at most once, and records are never shuffled. Only searches with
+date range, else the catch-all key. Each record emits one key of each kind
+that some search uses. A single broadcast hash join on the key pairs every
+record with the searches that can match it, and the full predicate then
+decides. Because a record has one district, one use, one supply and one
+year, each (search, record) pair is produced at most once, and records are
+not shuffled while the searches stay within the broadcast bound (beyond it,
+Spark joins on the key with a shuffle, which adaptive execution splits where
+one key is hot). Only searches with
 nothing but free text or an open date range fall to the catch-all key, where
 the cost is records × such searches, as it must be.
 

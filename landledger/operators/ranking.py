@@ -1,11 +1,13 @@
 """Ordering, numbering, paging and result caps.
 
 Numbering rows in order never moves a whole group - or the whole table - into
-one task. Rows are range-partitioned on (group, order) and sorted within
-partitions, so a hot group is spread over many partitions. Each row gets a
-position inside its partition; a small table of per-(partition, group)
-counts gives each partition's offset, and a broadcast join adds it. A hot
-search holding a third of all matches is numbered by many tasks at once.
+one task. The input is materialised once, range-partitioned on (group,
+order) and sorted within partitions, so a hot group is spread over many
+partitions. Each row gets a position inside its partition; a small table of
+per-(partition, group) counts gives each partition's offset, and a join
+(broadcast by adaptive execution once it has measured the table) adds it. A
+hot search holding a third of all matches is numbered by many tasks at once.
+Capped results are first cut down to the days that can reach the cap.
 
 Every order ends with a unique key, so numbering is stable.
 """
