@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.operators import clean, extract, latest
+from landledger.operators import clean, extract, latest, matching
 from landledger.sources import codes, searches
-from landledger.workspace import table
+from landledger.workspace import checkpointed, table
 
 
 def load(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -33,11 +33,8 @@ def search_plans(spark, base) -> DataFrame:
     key kinds, the join itself), so they are computed once and kept in the
     shared checkpoint folder.
     """
-    from landledger.operators.matching import search_plans
-    from landledger.workspace import checkpointed
-
     return checkpointed(
-        search_plans(typed_searches(spark, base), district_scope(spark, base), category_scope(spark, base))
+        matching.search_plans(typed_searches(spark, base), district_scope(spark, base), category_scope(spark, base))
     )
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landledger.sources.feeds import decode_lines
+from landledger.workspace import clustered_for, path_exists, ship_code
+
 PAGE_COLUMNS = ["kind", "id", "url", "search_id", "page_no", "status", "fetched_at", "html"]
 # The archive's columns; the partition columns are named with their types so no value is re-typed on read.
 ARCHIVE_SCHEMA = "kind string, id bigint, url string, html string, host string, fetch_date date"
@@ -44,9 +47,6 @@ def read_page_files(spark: SparkSession, path: str, encoding: str = "GBK") -> Da
     Bytes that do not decode become U+FFFD, so one damaged page does not stop
     the load; the page's other text is kept for extraction.
     """
-    from landledger.sources.feeds import decode_lines
-    from landledger.workspace import ship_code
-
     ship_code()
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     html = decode_lines(encoding, "replace")(F.col("content"))
@@ -68,8 +68,6 @@ def archive_pages(pages: DataFrame, path: str) -> DataFrame:
     rows = pages.select(
         "kind", "id", "url", host_of("url").alias("host"), F.to_date("fetched_at").alias("fetch_date"), "html"
     ).dropDuplicates(["kind", "id"])
-    from landledger.workspace import path_exists
-
     if path_exists(spark, path):
         existing = spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select("kind", "id", "host", "fetch_date")
         rows = rows.join(
@@ -78,8 +76,6 @@ def archive_pages(pages: DataFrame, path: str) -> DataFrame:
             & rows.host.eqNullSafe(existing.host) & rows.fetch_date.eqNullSafe(existing.fetch_date),
             "left_anti",
         )
-    from landledger.workspace import clustered_for
-
     rows = clustered_for(rows, ["host", "fetch_date"], ["kind", "id"])
     rows.write.mode("append").partitionBy("host", "fetch_date").parquet(path)
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select("kind", "id", "url", "host", "fetch_date", "html")
