@@ -69,7 +69,12 @@ def unpack_cells(spark: SparkSession, base: str) -> DataFrame:
 
 
 def to_typed_listings(spark: SparkSession, base: str) -> DataFrame:
-    """Every listing grid row, typed."""
+    """Every listing grid row of every stored fetch, typed.
+
+    Serial numbers lose a trailing dot, areas become decimals, dates real
+    dates, and blank texts NULL, so listing rows can be filtered and compared
+    with detail records.
+    """
     return I.typed_listings(spark, base)
 
 

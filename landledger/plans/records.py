@@ -82,7 +82,11 @@ def read_codes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def expand_hierarchy(spark: SparkSession, base: str) -> DataFrame:
-    """Every category code paired with itself and each ancestor."""
+    """Every category code paired with itself and each ancestor.
+
+    A search by a class name must reach all its leaves; this table is the
+    closure that the category filters join against.
+    """
     return codes.expand_hierarchy(load(spark, base, "land_codes"))
 
 
@@ -124,12 +128,21 @@ def unknown_category_names(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_searches(spark: SparkSession, base: str) -> DataFrame:
-    """Saved searches, typed."""
+    """Saved searches, typed: date bounds, category names and codes, text fragments, area test and sort.
+
+    '' and NULL both mean "no condition"; a search with no condition at all is
+    flagged ``empty`` and takes part in no matching.
+    """
     return I.typed_searches(spark, base)
 
 
 def with_condition_key(spark: SparkSession, base: str) -> DataFrame:
-    """Each saved search's canonical condition text."""
+    """Each saved search's canonical condition text.
+
+    The text is how the portal encodes a search (``code▓~name`` for categories,
+    ``▓text▓`` for fragments), so result pages and page requests can be matched
+    back to the search that produced them. Unresolvable categories leave it NULL.
+    """
     return searches.with_condition_key(
         load(spark, base, "searches"),
         codes.category_codes(load(spark, base, "land_codes")),
