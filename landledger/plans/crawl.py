@@ -263,7 +263,7 @@ def ingest_detail_pages(spark: SparkSession, base: str, target: str | None = Non
     rejects.write.mode("append").parquet(target + "/rejects")
     records = I.typed_records(parsed)
     cur = latest.upsert_latest(records, target + "/records", ["url"], ["fetched_at", "fetch_id"])
-    P.archive_pages(P.detail_page_table(load(spark, base, "detail_pages")), target + "/archive")
+    P.append_to_archive(P.detail_page_table(load(spark, base, "detail_pages")), target + "/archive")
     return cur.select("fetch_id", "fetched_at", *TYPED_RECORD_FIELDS)
 
 

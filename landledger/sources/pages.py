@@ -58,18 +58,19 @@ def read_page_files(spark: SparkSession, path: str, encoding: str = "GBK") -> Da
     )
 
 
-def archive_pages(pages: DataFrame, path: str) -> DataFrame:
-    """Append fetches to an archive partitioned by host and fetch date; re-runs add nothing.
+def append_to_archive(pages: DataFrame, path: str) -> None:
+    """Append fetches to an archive partitioned by host and fetch date; fetches it holds are skipped.
 
-    New rows are found with an anti join on (kind, id) that also carries the
-    partition columns, so only the archive partitions the batch touches are read.
+    New rows are found with an anti join on (kind, id, host, fetch_date) that
+    reads only the archive's key columns, never its page bodies, so running
+    the same batch again adds nothing.
     """
     spark = pages.sparkSession
     rows = pages.select(
         "kind", "id", "url", host_of("url").alias("host"), F.to_date("fetched_at").alias("fetch_date"), "html"
     ).dropDuplicates(["kind", "id"])
     if path_exists(spark, path):
-        existing = spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select("kind", "id", "host", "fetch_date")
+        existing = read_archive(spark, path).select("kind", "id", "host", "fetch_date")
         rows = rows.join(
             existing,
             (rows.kind == existing.kind) & (rows.id == existing.id)
@@ -78,4 +79,14 @@ def archive_pages(pages: DataFrame, path: str) -> DataFrame:
         )
     rows = clustered_for(rows, ["host", "fetch_date"], ["kind", "id"])
     rows.write.mode("append").partitionBy("host", "fetch_date").parquet(path)
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archive at ``path``: one row per fetch with kind, id, url, host, fetch_date and html."""
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select("kind", "id", "url", "host", "fetch_date", "html")
+
+
+def archive_pages(pages: DataFrame, path: str) -> DataFrame:
+    """Append ``pages`` to the archive at ``path`` and return the whole archive."""
+    append_to_archive(pages, path)
+    return read_archive(pages.sparkSession, path)
