@@ -63,3 +63,32 @@ def test_slots_and_payments_survive_render_and_extract(spark, data_dir, folder):
     got_rows = got_rows.join(want_rows.select("fetch_id", "row_pos"), ["fetch_id", "row_pos"], "left_semi")
     assert spark_rows(got_rows)[1] == spark_rows(want_rows)[1]
     pages.unpersist()
+
+
+def test_listing_rows_survive_render_and_extract(spark, data_dir):
+    from landledger.plans import feeds
+
+    base = str(data_dir / "sf0.1")
+    fields = ["district", "area", "use", "supply", "date"]
+    rows = feeds.read_feed(spark, base).where("kind = 'listing'").select("serial_number", "location", "link", *fields)
+    # Only rows whose five cell texts and anchor are all present can come back exactly.
+    rows = rows.where(" and ".join(f"coalesce({c}, '') != ''" for c in fields + ["location", "serial_number"])).where(
+        "link like 'http://portal.example/%'")
+    href = F.expr("substring(link, length('http://portal.example/') + 1)")
+    td = lambda x: F.concat(F.lit('<td class="queryCellBordy">'), escaped(F.col(x)), F.lit("</td>"))
+    grid_row = F.concat(
+        F.lit('<tr onmouseover="this.className=1"><td class="gridTdNumber">'), escaped(F.col("serial_number")),
+        F.lit("</td>"), td("district"),
+        F.lit('<td class="queryCellBordy"><a href="'), escaped(href), F.lit('" target="_blank"><span title="'),
+        escaped(F.col("location")), F.lit('">'), escaped(F.substring("location", 1, 4)), F.lit("...</span></a></td>"),
+        td("area"), td("use"), td("supply"), td("date"), F.lit("</tr>"),
+    )
+    pages = rows.select(F.monotonically_increasing_id().alias("page_id"), F.concat(
+        F.lit('<table id="TAB_contentTable"><tr><td>heading</td></tr>'), grid_row, F.lit("</table>共1页")
+    ).alias("html"), "*").cache()
+    got = extract.extract_listings(pages.select("page_id", "html")).select(
+        "page_id", "serial_number", "location", "link", *fields, "cells_ok")
+    want = pages.select("page_id", "serial_number", "location", "link", *fields, F.lit(True).alias("cells_ok"))
+    assert want.count() > 0
+    assert spark_rows(got)[1] == spark_rows(want)[1]
+    pages.unpersist()
