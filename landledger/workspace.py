@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Dimension-sized inputs (dictionaries, searches and their expansions) are
-# broadcast only when a row count proves them below this bound.
+# broadcast only when a count proves them below both bounds.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -45,14 +46,21 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` holds at most ``max_rows``.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only after measuring that ``df`` is within ``max_rows`` and ``max_bytes``.
 
-    Above the bound the plain DataFrame is returned and Spark plans a shuffle
-    join instead.
+    One pass over at most ``max_rows + 1`` rows counts them and sums the length
+    of each row written as JSON, a close stand-in for its size. Above either
+    bound the plain DataFrame is returned and Spark plans a shuffle join
+    instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    measured = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))), F.lit(0)).alias("size"),
+    ).first()
+    small = measured["n"] <= max_rows and measured["size"] <= max_bytes
+    return F.broadcast(df) if small else df
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -66,3 +66,19 @@ def test_date_search_on_records_by_year_reads_only_those_years(spark, base):
     scan = next(line for line in plan(hits).split("\n") if "FileScan parquet" in line)
     assert "PartitionFilters: [isnotnull(sign_year" in scan and "2019" in scan
     assert hits.count() == filters.filter_date(stored.drop("sign_year"), "2019-01-01", "2019-12-31").count()
+
+
+def test_broadcast_guard_checks_rows_and_bytes(spark):
+    from landledger.workspace import broadcast_if_small
+
+    df = spark.range(100).selectExpr("id", "repeat('x', 1000) as pad")
+    hinted = lambda d: "BroadcastHashJoin" in plan(spark.range(10).join(d, "id"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert hinted(broadcast_if_small(df))
+        assert not hinted(broadcast_if_small(df, max_rows=50))
+        assert not hinted(broadcast_if_small(df, max_bytes=50_000))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
