@@ -75,3 +75,37 @@ def listing_record_coverage(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.when(linked, 1)).alias("n_linked"),
         F.count(F.when(mismatch, 1)).alias("n_mismatched"),
     )
+
+
+def search_result_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Per saved search, the links that entered or left its results between fetches of the same result pages.
+
+    Only result pages fetched more than once are compared. Their latest
+    fetch is the current crawl and every earlier fetch the previous one; a
+    link is ``entered`` when some current page of the search shows it and no
+    earlier fetch of those pages did, and ``left`` the other way round. A link
+    moving from one page of a search to another is no change. Everything is
+    grouped aggregation, so a hot search or link is combined map-side.
+    """
+    pages = I.load(spark, base, "listing_pages").where(
+        "status = 200 and search_id is not null and page_no is not null"
+    ).select("search_id", "page_no", "page_id", "fetched_at")
+    fetches = pages.groupBy("search_id", "page_no").agg(
+        F.count(F.lit(1)).alias("n_fetches"),
+        F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("current_page_id"),
+    ).where("n_fetches > 1")
+    rows = I.raw_listings(spark, base, cols=("page_id", "search_id", "page_no"),
+                          where="status = 200 and search_id is not null and page_no is not null").where(
+        F.col("link") != ""
+    )
+    tagged = rows.join(fetches, ["search_id", "page_no"]).select(
+        "search_id", "link", (F.col("page_id") == F.col("current_page_id")).alias("is_current")
+    )
+    seen = tagged.groupBy("search_id", "link").agg(
+        F.max(F.col("is_current").cast("int")).alias("now"),
+        F.max((~F.col("is_current")).cast("int")).alias("before"),
+    )
+    change = F.when((F.col("now") == 1) & (F.col("before") == 0), F.lit("entered")).when(
+        (F.col("now") == 0) & (F.col("before") == 1), F.lit("left")
+    )
+    return seen.select("search_id", "link", change.alias("change")).where(F.col("change").isNotNull())

@@ -136,3 +136,60 @@ def test_small_caps_keep_the_leading_ranks(spark, base, cap):
     capped = {(r.search_id, r.url): r.serial_number
               for r in records.cap_results(spark, base, page_size=3, max_pages=cap).collect()}
     assert capped == {k: v for k, v in full.items() if v <= 3 * cap}
+
+
+def test_result_changes_match_a_python_diff(spark, base):
+    from landledger.plans import reports
+
+    got = Counter(tuple(r) for r in reports.search_result_changes(spark, base).collect())
+    pages = I.load(spark, base, "listing_pages").where(
+        "status = 200 and search_id is not null and page_no is not null").select(
+        "search_id", "page_no", "page_id", "fetched_at").collect()
+    by_page = {}
+    for p in pages:
+        by_page.setdefault((p.search_id, p.page_no), []).append(p)
+    current, older = set(), set()
+    for fetches in by_page.values():
+        if len(fetches) > 1:
+            latest_id = max(fetches, key=lambda p: (p.fetched_at, p.page_id)).page_id
+            current.add(latest_id)
+            older.update(p.page_id for p in fetches if p.page_id != latest_id)
+    rows = I.raw_listings(spark, base, cols=("page_id", "search_id")).where("link != ''").select(
+        "page_id", "search_id", "link").collect()
+    now = {(r.search_id, r.link) for r in rows if r.page_id in current}
+    before = {(r.search_id, r.link) for r in rows if r.page_id in older}
+    want = Counter([(s, l, "entered") for s, l in now - before] + [(s, l, "left") for s, l in before - now])
+    assert got == want
+
+
+def test_result_changes_on_built_pages(spark, scratch):
+    """Pages made up for the test: re-fetches that gain, lose and move links."""
+    import datetime as dt
+
+    from landledger.plans import reports
+
+    def page(*links):
+        rows = "".join(
+            f'<tr onmouseover="x"><td class="gridTdNumber">{i}</td><td class="queryCellBordy">甲区</td>'
+            f'<td class="queryCellBordy"><a href="d?id={k}">{k}</a></td><td class="queryCellBordy">1</td>'
+            f'<td class="queryCellBordy">工业用地</td><td class="queryCellBordy">划拨</td>'
+            f'<td class="queryCellBordy">2019-1-1</td></tr>'
+            for i, k in enumerate(links, start=1))
+        return f'<table id="TAB_contentTable">{rows}</table>'
+
+    t = lambda d: dt.datetime(2024, 1, d)
+    rows = [
+        (1, "u", "s1", 1, t(1), 200, page("A", "B")),
+        (2, "u", "s1", 1, t(5), 200, page("B", "C")),
+        (3, "u", "s1", 2, t(1), 200, page("D", "F")),
+        (4, "u", "s1", 2, t(6), 200, page("D", "A")),
+        (5, "u", "s1", 3, t(1), 200, page("E")),
+        (6, "u", "s2", 1, t(1), 200, page("G")),
+        (7, "u", "s2", 1, t(2), 500, "error"),
+        (8, "u", None, None, t(3), 200, page("H")),
+    ]
+    schema = "page_id long, url string, search_id string, page_no int, fetched_at timestamp_ntz, status int, html string"
+    spark.createDataFrame(rows, schema).write.parquet(str(scratch / "listing_pages.parquet"))
+    got = {tuple(r) for r in reports.search_result_changes(spark, str(scratch)).collect()}
+    base = "http://portal.example/d?id="
+    assert got == {("s1", base + "C", "entered"), ("s1", base + "F", "left")}
