@@ -27,17 +27,27 @@ DEFAULT_BASE = "http://portal.example/"
 
 @dataclass(frozen=True)
 class ListingLayout:
-    """Where the result grid sits on a listing page."""
+    """Where the result rows sit on a listing page; the defaults are the portal's grid.
 
-    table_id: str = "TAB_contentTable"
+    ``table_id=None`` takes rows anywhere in the page, ``row_attr=None`` takes
+    every ``row_tag`` element, and ``cell_tag=None`` looks for the anchor
+    directly under the row, so the same extractor reads other link lists
+    (``FOREIGN_LINK_LIST`` reads ``li > a`` menus, for instance).
+    """
+
+    table_id: str | None = "TAB_contentTable"
     row_tag: str = "tr"
-    row_attr: str = "onmouseover"
-    cell_tag: str = "td"
+    row_attr: str | None = "onmouseover"
+    cell_tag: str | None = "td"
     anchor_tag: str = "a"
     serial_class: str = "gridTdNumber"
     cell_class: str = "queryCellBordy"
 
 
+# Any list item with a link directly inside it, anywhere on a page.
+FOREIGN_LINK_LIST = ListingLayout(table_id=None, row_tag="li", row_attr=None, cell_tag=None)
+
+
 @dataclass(frozen=True)
 class DetailLayout:
     """Element ids and rows of a parcel detail page."""
@@ -97,10 +107,10 @@ def _walk_with_parent(node):
 def read_listing_page(html: str | None, layout: ListingLayout) -> dict:
     root = H.parse(html)
     rows = []
-    stack = [(root, False)]
+    stack = [(root, layout.table_id is None)]
     while stack:
         node, inside = stack.pop()
-        if inside and node.tag == layout.row_tag and layout.row_attr in node.attrs:
+        if inside and node.tag == layout.row_tag and (layout.row_attr is None or layout.row_attr in node.attrs):
             rows.append(node)
         below = inside or (node.tag == "table" and node.attrs.get("id") == layout.table_id)
         kids = [c for c in node.children if isinstance(c, H.Element)]
@@ -114,7 +124,8 @@ def read_listing_page(html: str | None, layout: ListingLayout) -> dict:
                 serial = el.first_direct_text()
                 break
         anchor = None
-        for cell in row.child_elements(layout.cell_tag):
+        holders = [row] if layout.cell_tag is None else row.child_elements(layout.cell_tag)
+        for cell in holders:
             anchor = next(cell.child_elements(layout.anchor_tag), None)
             if anchor is not None:
                 break
