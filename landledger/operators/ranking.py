@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 
 from landledger.workspace import checkpointed
 
-# get_page answers pages up to this depth with a bounded top-k instead of a full numbering.
-TOP_K_LIMIT = 100_000
-
-
 def number_rows(df: DataFrame, by: list[str], order: list[Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... within each ``by`` group in ``order`` (a total order)."""
@@ -73,14 +69,18 @@ def sort_by_time(records: DataFrame, time_col: str = "exported_at", ascending: b
     return number_rows(records, [], date_order(ascending, time_col, key))
 
 
-def get_page(records: DataFrame, order: list[Column], page_no: int = 3, page_size: int = 30) -> DataFrame:
-    """Rows ranked ``(page_no - 1) * page_size < rank <= page_no * page_size``."""
+def get_page(records: DataFrame, order: list[Column], page_no: int = 3, page_size: int = 30,
+             day: Column | None = None) -> DataFrame:
+    """Rows ranked ``(page_no - 1) * page_size < rank <= page_no * page_size``.
+
+    When the order leads with a date descending, pass it as ``day``: only the
+    days that can reach the page are numbered. No step gathers the top rows of
+    every input partition into one task.
+    """
     lo, hi = (page_no - 1) * page_size, page_no * page_size
-    if hi <= TOP_K_LIMIT:
-        top = records.orderBy(*order).limit(hi)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    else:
-        ranked = number_rows(records, [], order)
+    if day is not None:
+        records = leading_candidates(records, [], day, hi)
+    ranked = number_rows(records, [], order)
     return ranked.where((F.col("rank") > lo) & (F.col("rank") <= hi))
 
 
@@ -100,31 +100,41 @@ def number_results(matches: DataFrame, page_size: int = 30, date_col: str = "dat
     )
 
 
-def cap_candidates(matches: DataFrame, limit: int, date_col: str = "date4sign", time_col: str = "exported_at"
-                   ) -> DataFrame:
-    """The matches that can rank within the first ``limit`` of their search, and possibly a few more.
-
-    Matches are counted per search and day of their sort key (the signing
-    date, or the day of the time column), a table of searches × days. A day
-    is kept when fewer than ``limit`` matches of its search come before it in
-    the result order; every row ranked ahead of a kept row lies in a kept
-    day, so numbering only the kept rows gives the same first ``limit``
-    ranks. A hot search is cut down before any row of it is shuffled for
-    numbering.
+def leading_candidates(df: DataFrame, by: list[str], day: Column, limit: int) -> DataFrame:
+    """The rows that can rank within the first ``limit`` of their ``by`` group, and possibly a few more.
+
+    The order must lead with ``day`` descending (nulls last). Rows are counted
+    per group and day, a table of groups × days; a day is kept when fewer than
+    ``limit`` rows of its group come before it, since every row ranked ahead of
+    a kept row lies in a kept day. Numbering only the kept rows therefore gives
+    the same first ``limit`` ranks, and a hot group is cut down before any of
+    its rows is shuffled for numbering.
     """
-    day = F.when(F.col("sort") == "time", F.to_date(F.col(time_col))).otherwise(F.col(date_col))
-    keyed = matches.withColumn("_day", day)
-    per_day = keyed.groupBy("search_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("search_id").orderBy(F.col("_day").desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    keyed = df.withColumn("_day", day)
+    per_day = keyed.groupBy(*by, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy(
+        F.col("_day").desc_nulls_last()
+    ).rowsBetween(Window.unboundedPreceding, -1)
     kept = per_day.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).where(
         F.col("_before") < limit
-    ).select(F.col("search_id").alias("_k_search"), F.col("_day").alias("_k_day"))
-    cond = (keyed["search_id"] == kept["_k_search"]) & keyed["_day"].eqNullSafe(kept["_k_day"])
+    ).select(*[F.col(c).alias(f"_k_{c}") for c in by], F.col("_day").alias("_k_day"))
+    cond = keyed["_day"].eqNullSafe(kept["_k_day"])
+    for c in by:
+        cond = cond & (keyed[c] == kept[f"_k_{c}"])
     return keyed.join(kept, cond, "left_semi").drop("_day")
 
 
+def cap_candidates(matches: DataFrame, limit: int, date_col: str = "date4sign", time_col: str = "exported_at"
+                   ) -> DataFrame:
+    """The matches that can rank within the first ``limit`` of their search (see ``leading_candidates``).
+
+    Date searches lead with the signing date, time searches with the day of
+    the time column.
+    """
+    day = F.when(F.col("sort") == "time", F.to_date(F.col(time_col))).otherwise(F.col(date_col))
+    return leading_candidates(matches, ["search_id"], day, limit)
+
+
 def cap_results(numbered: DataFrame, max_pages: int | None = 200) -> DataFrame:
     """Only the matches on the first ``max_pages`` result pages; ``None`` lifts the cap."""
     return numbered if max_pages is None else numbered.where(F.col("page_no") <= max_pages)

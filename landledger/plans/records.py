@@ -247,7 +247,9 @@ def sort_by_time(spark: SparkSession, base: str, time_col="exported_at", ascendi
 def get_page(spark: SparkSession, base: str, page_no=3, page_size=30) -> DataFrame:
     """One page of the date-ordered current records."""
     r = I.current_feed(spark, base).select("url", "date4sign")
-    return ranking.get_page(r, ranking.date_order(), page_no, page_size).select("url", "date4sign", "rank")
+    return ranking.get_page(r, ranking.date_order(), page_no, page_size, day=F.col("date4sign")).select(
+        "url", "date4sign", "rank"
+    )
 
 
 # ---------------------------------------------------------------- feed quality

@@ -193,3 +193,11 @@ def test_result_changes_on_built_pages(spark, scratch):
     got = {tuple(r) for r in reports.search_result_changes(spark, str(scratch)).collect()}
     base = "http://portal.example/d?id="
     assert got == {("s1", base + "C", "entered"), ("s1", base + "F", "left")}
+
+
+@pytest.mark.parametrize("page_no, page_size", [(1, 1), (2, 7), (40, 30), (1000, 30)])
+def test_any_page_matches_the_full_order(spark, base, page_no, page_size):
+    full = {r.url: r["rank"] for r in records.sort_by_date(spark, base).collect()}
+    got = {r.url: r["rank"] for r in records.get_page(spark, base, page_no=page_no, page_size=page_size).collect()}
+    lo, hi = (page_no - 1) * page_size, page_no * page_size
+    assert got == {u: k for u, k in full.items() if lo < k <= hi}
