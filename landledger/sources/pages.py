@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.sources.feeds import decode_lines
-from landledger.workspace import clustered_for, path_exists, ship_code
+from landledger.workspace import broadcast_if_small, clustered_for, path_exists, ship_code
 
 PAGE_COLUMNS = ["kind", "id", "url", "search_id", "page_no", "status", "fetched_at", "html"]
 # The archive's columns; the partition columns are named with their types so no value is re-typed on read.
@@ -61,26 +61,33 @@ def read_page_files(spark: SparkSession, path: str, encoding: str = "GBK") -> Da
 def append_to_archive(pages: DataFrame, path: str) -> None:
     """Append fetches to an archive partitioned by host and fetch date; fetches it holds are skipped.
 
-    New rows are found with an anti join on (kind, id, host, fetch_date) that
-    reads only the archive's key columns, never its page bodies, so running
-    the same batch again adds nothing.
+    ``(kind, id)`` identifies a fetch and is unique in a page table. The
+    fetches not yet archived are found by an anti join over the key columns
+    only; the pages are then kept by a semi join on that key set, broadcast when
+    it is small (a re-run or a small increment), so page bodies are not
+    shuffled just to be compared. Running the same batch again adds nothing.
     """
     spark = pages.sparkSession
     rows = pages.select(
         "kind", "id", "url", host_of("url").alias("host"), F.to_date("fetched_at").alias("fetch_date"), "html"
-    ).dropDuplicates(["kind", "id"])
+    )
     if path_exists(spark, path):
-        existing = read_archive(spark, path).select("kind", "id", "host", "fetch_date")
-        rows = rows.join(
-            existing,
-            (rows.kind == existing.kind) & (rows.id == existing.id)
-            & rows.host.eqNullSafe(existing.host) & rows.fetch_date.eqNullSafe(existing.fetch_date),
-            "left_anti",
-        )
+        keys = ["kind", "id", "host", "fetch_date"]
+        existing = read_archive(spark, path).select(*[F.col(c).alias(f"_a_{c}") for c in keys])
+        mine = rows.select(*keys)
+        fresh = mine.join(existing, _same_fetch(mine, existing, "_a_"), "left_anti")
+        fresh = broadcast_if_small(fresh.select(*[F.col(c).alias(f"_f_{c}") for c in keys]))
+        rows = rows.join(fresh, _same_fetch(rows, fresh, "_f_"), "left_semi")
     rows = clustered_for(rows, ["host", "fetch_date"], ["kind", "id"])
     rows.write.mode("append").partitionBy("host", "fetch_date").parquet(path)
 
 
+def _same_fetch(left: DataFrame, right: DataFrame, prefix: str):
+    return ((left["kind"] == right[f"{prefix}kind"]) & (left["id"] == right[f"{prefix}id"])
+            & left["host"].eqNullSafe(right[f"{prefix}host"])
+            & left["fetch_date"].eqNullSafe(right[f"{prefix}fetch_date"]))
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive at ``path``: one row per fetch with kind, id, url, host, fetch_date and html."""
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select("kind", "id", "url", "host", "fetch_date", "html")
