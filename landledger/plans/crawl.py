@@ -153,11 +153,11 @@ def page_manifest(spark: SparkSession, base: str, cap=200) -> DataFrame:
         codes.district_name_codes(load(spark, base, "districts")),
     ).select("search_id", "condition_key")
     lp = load(spark, base, "listing_pages").where("status = 200")
-    first = latest.latest_by(
-        lp.where("page_no = 1").select("search_id", "fetched_at", "page_id", "html"), ["search_id"],
-        ["fetched_at", "page_id"],
-    )
-    counts = first.select("search_id", extract.extract_page_count(first).alias("n"))
+    # The page count is read from each first page before the latest one is chosen,
+    # so only an integer per fetch is shuffled, never the page body.
+    firsts = lp.where("page_no = 1")
+    firsts = firsts.select("search_id", "fetched_at", "page_id", extract.extract_page_count(firsts).alias("n"))
+    counts = latest.latest_by(firsts, ["search_id"], ["fetched_at", "page_id"]).select("search_id", "n")
     fetched = lp.where("search_id is not null and page_no is not null").select("search_id", "page_no").distinct()
     m = s.join(counts, "search_id").select(
         "search_id", "sort", F.explode(ranking.page_numbers(F.col("n"), cap)).alias("page_no")
