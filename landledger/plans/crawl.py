@@ -126,8 +126,12 @@ def crawl_search_listings(spark: SparkSession, base: str) -> DataFrame:
     s = I.typed_searches(spark, base).select("search_id")
     lp = load(spark, base, "listing_pages").where("status = 200 and page_no is not null")
     lp = lp.join(broadcast_if_small(s), "search_id", "left_semi")
-    newest = latest.latest_by(lp.select("search_id", "page_no", "fetched_at", "page_id", "html"),
-                              ["search_id", "page_no"], ["fetched_at", "page_id"])
+    # The newest fetch per (search, page) is chosen from the keys alone; the pages
+    # are then kept by page id, so page bodies are shuffled only when the winners
+    # are too many to broadcast.
+    winners = latest.latest_by(lp.select("search_id", "page_no", "fetched_at", "page_id"),
+                               ["search_id", "page_no"], ["fetched_at", "page_id"]).select("page_id")
+    newest = lp.join(broadcast_if_small(winners), "page_id", "left_semi")
     parsed = extract.parse_listing_pages(newest.select("search_id", "page_no", "page_id", "html"))
     rows = extract.listing_rows(parsed, ["search_id", "page_no"])
     cells = extract.unpacked_cells()

@@ -201,3 +201,16 @@ def test_any_page_matches_the_full_order(spark, base, page_no, page_size):
     got = {r.url: r["rank"] for r in records.get_page(spark, base, page_no=page_no, page_size=page_size).collect()}
     lo, hi = (page_no - 1) * page_size, page_no * page_size
     assert got == {u: k for u, k in full.items() if lo < k <= hi}
+
+
+def test_search_listings_come_from_the_newest_fetches(spark, base):
+    from pyspark.sql import Window
+
+    got = crawl.crawl_search_listings(spark, base)
+    pages = I.load(spark, base, "listing_pages").where("status = 200 and page_no is not null")
+    pages = pages.join(I.load(spark, base, "searches").select("search_id"), "search_id", "left_semi")
+    w = Window.partitionBy("search_id", "page_no").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
+    newest = pages.withColumn("n", F.row_number().over(w)).where("n = 1").select("page_id", "search_id", "page_no")
+    typed = I.typed_listings(spark, base)
+    want = typed.join(newest, "page_id").select(*got.columns)
+    assert spark_rows(got)[1] == spark_rows(want)[1]
