@@ -170,6 +170,13 @@ def read_listing_page(html: str | None, layout: ListingLayout) -> dict:
 
 
 def read_detail_page(html: str | None, layout: DetailLayout) -> dict:
+    table_id = f"{layout.prefix}_{layout.record_table}"
+    if not html or (table_id not in html and "&#" not in html):
+        # The record table's id is plain letters, digits and underscores, so it can
+        # only be absent from the raw text when it is absent from the page (or
+        # spelt with character references, which the second test lets through).
+        # Such pages are rejected without building their tree.
+        return {"has_table": False, "slots": {name: None for name, _ in layout.slots}, "payments": []}
     root = H.parse(html)
     ids, payments = {}, []
     for el in root.iter():

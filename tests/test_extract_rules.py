@@ -221,3 +221,11 @@ def test_saved_page_files_are_read_and_extracted(spark, scratch):
     flags = sorted((r.url.endswith("a.html"), r.has_table) for r in extract.detail_flags(parsed).collect())
     assert flags == [(False, False), (True, True)]
     assert extract.detail_slots(parsed).collect()[0].approvedby == "甲区"
+
+
+def test_record_table_id_spelt_with_a_character_reference(spark):
+    # A made-up page whose table id ends in "&#49;" (the digit 1).
+    page = f'<table id="{P}_f&#49;"><tr><td><span id="{P}_f1_r2_c2_ctrl">2.5</span></td></tr></table>'
+    parsed = extract.parse_detail_pages(spark.createDataFrame([(1, "u", page)], "fetch_id long, url string, html string"))
+    assert [r.has_table for r in extract.detail_flags(parsed).collect()] == [True]
+    assert extract.detail_slots(parsed).collect()[0].area == "2.5"
