@@ -214,3 +214,17 @@ def test_search_listings_come_from_the_newest_fetches(spark, base):
     typed = I.typed_listings(spark, base)
     want = typed.join(newest, "page_id").select(*got.columns)
     assert spark_rows(got)[1] == spark_rows(want)[1]
+
+
+def test_results_do_not_depend_on_partition_count_or_adaptive_execution(spark, data_dir):
+    base = str(data_dir / "sf0.01")
+    jobs = [records.sort_by_date, records.cap_results, crawl.flagship_search, pages.detail_revisions]
+    before = [spark_rows(job(spark, base))[1] for job in jobs]
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        after = [spark_rows(job(spark, base))[1] for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert after == before
