@@ -228,3 +228,26 @@ def test_results_do_not_depend_on_partition_count_or_adaptive_execution(spark, d
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert after == before
+
+
+def test_union_keeps_every_page_and_feed_row(spark, base):
+    got = Counter(r.origin for r in feeds.union_results(spark, base).select("origin").collect())
+    listing_feed = feeds.read_feed(spark, base).where("kind = 'listing'").count()
+    # A unary plus drops zero counts, as a Counter built from rows has none.
+    assert got == +Counter({"page": I.typed_listings(spark, base).count(), "feed": listing_feed})
+
+
+def test_rejected_pages_daily_matches_a_python_count(spark, base):
+    from urllib.parse import urlsplit
+
+    from landledger.operators import extract
+
+    flags = extract.detail_flags(I.parsed_details(spark, base, cols=("fetch_id", "url", "fetched_at", "status")),
+                                 keep=("fetch_id", "url", "fetched_at", "status")).where("not has_table").collect()
+    groups = {}
+    for r in flags:
+        host = urlsplit(r.url).hostname if "://" in r.url else None
+        groups.setdefault((r.fetched_at.date(), host, r.status), []).append(r.url)
+    want = {k: (len(v), len(set(v))) for k, v in groups.items()}
+    got = {(r.fetch_date, r.host, r.status): (r.n_rejected, r.n_urls) for r in pages.rejected_pages_daily(spark, base).collect()}
+    assert got == want
