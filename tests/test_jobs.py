@@ -251,3 +251,20 @@ def test_rejected_pages_daily_matches_a_python_count(spark, base):
     want = {k: (len(v), len(set(v))) for k, v in groups.items()}
     got = {(r.fetch_date, r.host, r.status): (r.n_rejected, r.n_urls) for r in pages.rejected_pages_daily(spark, base).collect()}
     assert got == want
+
+
+def test_assign_search_ids_matches_a_python_lookup(spark, base):
+    from landledger.operators import extract
+
+    fields = ["date_from", "date_to", "district", "use", "supply", "idnumber", "location", "area_op", "area_value",
+              "sort"]
+    blank = lambda v: None if v == "" else v
+    state = extract.search_state(I.parsed_listings(spark, base, where="search_id is null")).collect()
+    searches = [s for s in I.typed_searches(spark, base).collect() if not s.empty]
+    want = {}
+    for p in state:
+        key = tuple(blank(p[f]) for f in fields)
+        hits = [s.search_id for s in searches if tuple(blank(s[f]) for f in fields) == key]
+        want[p.page_id] = (hits[0] if len(hits) == 1 else None, len(hits))
+    got = {r.page_id: (r.search_id, r.n_candidates) for r in crawl.assign_search_ids(spark, base).collect()}
+    assert got == want
