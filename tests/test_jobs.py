@@ -268,3 +268,27 @@ def test_assign_search_ids_matches_a_python_lookup(spark, base):
         want[p.page_id] = (hits[0] if len(hits) == 1 else None, len(hits))
     got = {r.page_id: (r.search_id, r.n_candidates) for r in crawl.assign_search_ids(spark, base).collect()}
     assert got == want
+
+
+def test_coverage_report_matches_python_counts(spark, base):
+    from landledger.operators import extract
+
+    manifest = crawl.page_manifest(spark, base).collect()
+    links = I.raw_listings(spark, base, cols=("page_id", "search_id"), where="status = 200 and search_id is not null")
+    links = {(r.search_id, r.link) for r in links.where("link != ''").select("search_id", "link").collect()}
+    flags = extract.detail_flags(I.parsed_details(spark, base, cols=("fetch_id", "url"))).collect()
+    attempts = Counter(r.url for r in flags)
+    covered = {r.url for r in flags if r.has_table}
+    want = {}
+    for m in manifest:
+        exp, got_pages = want.get(m.search_id, (0, 0))[:2]
+        want[m.search_id] = (exp + 1, got_pages + int(m.fetched))
+    for sid in list(want):
+        mine = {link for s, link in links if s == sid}
+        with_record = sum(1 for link in mine if link in covered)
+        rejected = sum(1 for link in mine if link not in covered and attempts[link] > 0)
+        not_fetched = sum(1 for link in mine if attempts[link] == 0)
+        want[sid] = want[sid] + (len(mine), with_record, rejected, not_fetched)
+    got = {r.search_id: (r.expected_pages, r.fetched_pages, r.n_links, r.with_record, r.rejected, r.not_fetched)
+           for r in crawl.crawl_coverage_report(spark, base).collect()}
+    assert got == want
