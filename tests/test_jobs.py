@@ -292,3 +292,33 @@ def test_coverage_report_matches_python_counts(spark, base):
     got = {r.search_id: (r.expected_pages, r.fetched_pages, r.n_links, r.with_record, r.rejected, r.not_fetched)
            for r in crawl.crawl_coverage_report(spark, base).collect()}
     assert got == want
+
+
+def test_dedupe_listing_links_matches_python(spark, base):
+    rows = I.typed_listings(spark, base, cols=("page_id", "fetched_at"), where="status = 200").where(
+        "link is not null").collect()
+    by_link = {}
+    for r in rows:
+        by_link.setdefault(r.link, []).append(r)
+    want = {}
+    for link, rs in by_link.items():
+        best = max(rs, key=lambda r: (r.fetched_at, r.page_id, -r.row_pos))
+        want[link] = (best.page_id, best.row_pos, len(rs))
+    got = {r.link: (r.page_id, r.row_pos, r.n_rows) for r in pages.dedupe_listing_links(spark, base).collect()}
+    assert got == want
+
+
+def test_mismatches_match_python(spark, base):
+    rows = I.typed_listings(spark, base).where("link is not null").collect()
+    recs = {r.url: r for r in I.current_records(I.parsed_details(spark, base)).collect()}
+    want = set()
+    for r in rows:
+        rec = recs.get(r.link)
+        if rec is None:
+            continue
+        for field, mine, theirs in (("area", r.area, rec.area), ("use", r.use, rec.use),
+                                    ("supply", r.supply, rec.supply), ("date", r.date, rec.date4sign)):
+            if mine is not None and (theirs is None or mine != theirs):
+                want.add((r.page_id, r.row_pos, field))
+    got = {(r.page_id, r.row_pos, r.field) for r in crawl.listing_detail_mismatches(spark, base).collect()}
+    assert got == want
