@@ -322,3 +322,18 @@ def test_mismatches_match_python(spark, base):
                 want.add((r.page_id, r.row_pos, field))
     got = {(r.page_id, r.row_pos, r.field) for r in crawl.listing_detail_mismatches(spark, base).collect()}
     assert got == want
+
+
+def test_merge_picks_the_latest_candidate(spark, base):
+    feed = I.typed_feed(spark, base).select("url", "exported_at", "feed_file").collect()
+    page = I.current_records(I.parsed_details(spark, base)).select("url", "fetched_at").collect()
+    best = {}
+    for r in feed:
+        cand = ((r.exported_at, 0, r.feed_file), "feed")
+        best[r.url] = max(best.get(r.url, cand), cand)
+    for r in page:
+        cand = ((r.fetched_at, 1, ""), "page")
+        best[r.url] = max(best.get(r.url, cand), cand)
+    want = {u: (origin, key[0]) for u, (key, origin) in best.items()}
+    got = {r.url: (r.origin, r.as_of) for r in crawl.merge_feed_into_records(spark, base).collect()}
+    assert got == want
