@@ -28,10 +28,10 @@ def number_rows(df: DataFrame, by: list[str], order: list[Column], name: str = "
     # Range partitioning samples its input in a job of its own; materialise the
     # input once so that sampling and numbering do not both recompute it.
     df = checkpointed(df)
-    # From a fixed input, the sampled boundaries, the partition contents and the
-    # order inside each partition (a total order) are all deterministic, so the
-    # row ids agree between the count branch and the numbering branch.
-    tagged = (
+    # The boundaries come from a random sample, so partitioning twice can give two
+    # different layouts. The rows are stored with their partition and row ids, and
+    # both the count branch and the numbering branch read that one copy.
+    tagged = checkpointed(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
