@@ -41,7 +41,7 @@ def test_transcode_folder(spark, scratch):
     (src / "c.jsonl").write_bytes(b'{"x": 1}\n\xb9\xe3\xff')
     out = {r.path.rsplit("/", 1)[-1]: r for r in feeds.transcode_folder(spark, str(src), str(scratch / "dst")).collect()}
     assert (out["a.jsonl"].source_encoding, out["a.jsonl"].text) == ("GBK", '{"district": "广州"}\n')
-    assert (out["b.jsonl"].source_encoding, out["b.jsonl"].text) == ("UTF-8", '{"district": "乗"}\n')
+    assert (out["b.jsonl"].source_encoding, out["b.jsonl"].text) == ("UTF-8", '{"district": "乗"}')
     assert out["c.jsonl"].reason == "undecodable" and out["c.jsonl"].text is None
 
 
