@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 
 # Elements that never have content.
@@ -162,7 +163,8 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
     r"|</([A-Za-z][^\s/>]*)[^>]*(?:>|\Z)"
-    r"|<([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    # A quote encloses a value only right after "="; anywhere else it is plain text.
+    r"|<([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+)>"
     r"|[^<]+"
     r"|<",
     re.S,
@@ -171,6 +173,23 @@ ATTR = re.compile(r"""([^\s"'=<>/`][^\s"'=<>/`]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)
 RAW_TEXT_END = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style")}
 
 
+REFERENCE = re.compile(r"&(#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*)(;?)(?=(=?))")
+
+
+def unescape_attribute(value: str) -> str:
+    """Decode the references in an attribute value.
+
+    A named reference without its semicolon stays as it is before a letter,
+    digit or ``=``, so ``?id=1&region=2`` keeps its second parameter.
+    """
+    def decode(m: re.Match) -> str:
+        name, end, equals = m.groups()
+        known = name[0] == "#" or name + end in html5
+        return unescape(m.group(0)) if known and (name[0] == "#" or end or not equals) else m.group(0)
+
+    return REFERENCE.sub(decode, value)
+
+
 def _attributes(text: str) -> dict:
     out = {}
     for m in ATTR.finditer(text):
@@ -185,7 +204,7 @@ def _attributes(text: str) -> dict:
         if value is None:
             value = ""
         elif "&" in value:
-            value = unescape(value)
+            value = unescape_attribute(value)
         out[name] = value
     return out
 
@@ -195,7 +214,8 @@ def parse(html: str | None) -> Element:
 
     A single regular expression cuts the page into tokens, and a small stack
     machine builds the tree with the implied closes of ``IMPLIED_CLOSE``.
-    Adjacent text pieces form one text node, as in a browser's tree.
+    Adjacent text pieces form one text node, as in a browser's tree; a comment
+    between them separates two nodes.
     """
     root = Element("#document", {}, None)
     if not html:
@@ -203,12 +223,13 @@ def parse(html: str | None) -> Element:
     stack = [root]
     pos, n = 0, len(html)
     match = TOKEN.match
+    after_comment = False
 
     def add_text(text):
         if "&" in text:
             text = unescape(text)
         kids = stack[-1].children
-        if kids and isinstance(kids[-1], str):
+        if kids and isinstance(kids[-1], str) and not after_comment:
             kids[-1] += text
         else:
             kids.append(text)
@@ -255,16 +276,8 @@ def parse(html: str | None) -> Element:
         else:
             token = m.group(0)
             if token.startswith("<") and len(token) > 1:
+                after_comment = True
                 continue
             add_text(token)
+            after_comment = False
     return root
-
-
-def elements_by_id(root: Element) -> dict:
-    """Map each id to its first element in document order."""
-    out = {}
-    for el in root.iter():
-        i = el.attrs.get("id")
-        if i is not None and i not in out:
-            out[i] = el
-    return out

@@ -9,6 +9,7 @@ typing - is Spark expressions. Filters and column pruning do not pass through
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -169,9 +170,13 @@ def read_listing_page(html: str | None, layout: ListingLayout) -> dict:
     return {"rows": out_rows, "inputs": inputs, "selects": selects}
 
 
+# An id attribute that holds a character reference.
+ESCAPED_ID = re.compile(r"""\bid\s*=\s*(?:"[^"]*&|'[^']*&|[^\s>"']*&)""", re.I)
+
+
 def read_detail_page(html: str | None, layout: DetailLayout) -> dict:
     table_id = f"{layout.prefix}_{layout.record_table}"
-    if not html or (table_id not in html and "&#" not in html):
+    if not html or (table_id not in html and not ESCAPED_ID.search(html)):
         # The record table's id is plain letters, digits and underscores, so it can
         # only be absent from the raw text when it is absent from the page (or
         # spelt with character references, which the second test lets through).
