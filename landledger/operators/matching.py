@@ -2,7 +2,8 @@
 
 Every search gets one *driving key*: the district names it reaches, else the
 land-use names, else the supply names, else the signing years of a bounded
-date range, else the catch-all key. Each record emits one key of each kind
+date range, else the first two characters of its text condition (a record has
+a key for every two characters in a row), else the catch-all key. Each record emits one key of each kind
 that some search uses. A single broadcast hash join on the key pairs every
 record with the searches that can match it, and the full predicate then
 decides. Because a record has one district, one use, one supply and one
@@ -10,8 +11,8 @@ year, each (search, record) pair is produced at most once, and records are
 not shuffled while the searches stay within the broadcast bound (beyond it,
 Spark joins on the key with a shuffle, which adaptive execution splits where
 one key is hot). Only searches with
-nothing but free text or an open date range fall to the catch-all key, where
-the cost is records × such searches, as it must be.
+nothing but one character of text, an area or an open date range fall to the
+catch-all key, where the cost is records × such searches, as it must be.
 
 The same plan works on a stream of records (a stream-static join).
 """
@@ -58,26 +59,37 @@ def _search_keys(plans: DataFrame) -> DataFrame:
         .when(F.col("use").isNotNull(), F.transform("use_members", lambda m: F.concat(F.lit("u|"), m)))
         .when(F.col("supply").isNotNull(), F.transform("supply_members", lambda m: F.concat(F.lit("s|"), m)))
         .when(bounded, F.transform(years, lambda y: F.concat(F.lit("y|"), y.cast("string"))))
+        .when(F.length("location") >= 2, F.array(F.concat(F.lit("l|"), F.substring("location", 1, 2))))
+        .when(F.length("idnumber") >= 2, F.array(F.concat(F.lit("i|"), F.substring("idnumber", 1, 2))))
         .otherwise(F.array(F.lit("*")))
     )
     return plans.withColumn("_key", F.explode(keys))
 
 
 def _record_keys(records: DataFrame, date_col: str, kinds: set[str] | None = None) -> DataFrame:
-    """Each record once per driving-key kind in ``kinds`` (all five when None)."""
+    """Each record once per driving key of the ``kinds`` (all of them when None)."""
+    def pairs(kind: str, text: str):
+        # Every two characters in a row, once each.
+        starts = F.when(F.length(text) >= 2, F.sequence(F.lit(1), F.length(text) - 1))
+        return F.coalesce(F.array_distinct(F.transform(starts, lambda i: F.concat(F.lit(kind), F.col(text).substr(i, F.lit(2))))),
+                          F.array().cast("array<string>"))
+
     by_kind = {
-        "d": F.concat(F.lit("d|"), stripped("district")),
-        "u": F.concat(F.lit("u|"), stripped("use")),
-        "s": F.concat(F.lit("s|"), stripped("supply")),
-        "y": F.concat(F.lit("y|"), F.year(date_col).cast("string")),
-        "*": F.lit("*"),
+        "d": F.array(F.concat(F.lit("d|"), stripped("district"))),
+        "u": F.array(F.concat(F.lit("u|"), stripped("use"))),
+        "s": F.array(F.concat(F.lit("s|"), stripped("supply"))),
+        "y": F.array(F.concat(F.lit("y|"), F.year(date_col).cast("string"))),
+        "l": pairs("l|", "location"),
+        "i": pairs("i|", "idnumber"),
+        "*": F.array(F.lit("*")),
     }
-    keys = F.array(*[k for kind, k in by_kind.items() if kinds is None or kind in kinds])
+    wanted = [k for kind, k in by_kind.items() if kinds is None or kind in kinds]
+    keys = F.concat(*wanted) if wanted else F.array().cast("array<string>")
     return records.withColumn("_key", F.explode(F.filter(keys, lambda k: k.isNotNull())))
 
 
 def key_kinds(keyed_searches: DataFrame) -> set[str]:
-    """The driving-key kinds the searches use: at most five values, so collecting them is bounded."""
+    """The driving-key kinds the searches use: at most seven values, so collecting them is bounded."""
     rows = keyed_searches.select(F.substring("_key", 1, 1).alias("k")).distinct().collect()
     return {r.k for r in rows}
 

@@ -50,12 +50,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                        max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Hint a broadcast only after measuring that ``df`` is within ``max_rows`` and ``max_bytes``.
 
-    One pass over at most ``max_rows + 1`` rows counts them and sums the length
-    of each row written as JSON, a close stand-in for its size. Above either
-    bound the plain DataFrame is returned and Spark plans a shuffle join
-    instead.
+    One aggregate counts the rows and sums the length of each row written as
+    JSON, a close stand-in for its size. Above either bound the plain DataFrame
+    is returned and Spark plans a shuffle join instead. Meant for dictionaries
+    and saved searches; inputs that grow with the crawl are left to adaptive
+    execution.
     """
-    measured = df.limit(max_rows + 1).agg(
+    measured = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))), F.lit(0)).alias("size"),
     ).first()
