@@ -19,7 +19,7 @@ from landledger.plans.pages import dedupe_listing_links
 from landledger.schemas import TYPED_RECORD_FIELDS
 from landledger.sources import codes, pages as P, searches
 from landledger.sources.feeds import write_feed
-from landledger.workspace import broadcast_if_small, clustered_for, path_exists, run_dir
+from landledger.workspace import broadcast_if_small, clustered_for, list_dirs, path_exists, run_dir
 
 RECORD_COLUMNS = [c for c in TYPED_RECORD_FIELDS if c != "url"]
 
@@ -131,7 +131,7 @@ def crawl_search_listings(spark: SparkSession, base: str) -> DataFrame:
     # are too many to broadcast.
     winners = latest.latest_by(lp.select("search_id", "page_no", "fetched_at", "page_id"),
                                ["search_id", "page_no"], ["fetched_at", "page_id"]).select("page_id")
-    newest = lp.join(broadcast_if_small(winners), "page_id", "left_semi")
+    newest = lp.join(winners, "page_id", "left_semi")
     parsed = extract.parse_listing_pages(newest.select("search_id", "page_no", "page_id", "html"))
     rows = extract.listing_rows(parsed, ["search_id", "page_no"])
     cells = extract.unpacked_cells()
@@ -251,13 +251,19 @@ def ingest_detail_pages(spark: SparkSession, base: str, target: str | None = Non
     """Stored detail pages → the current record per URL; rejects quarantined, raw pages archived.
 
     ``target`` is the folder holding the records table, the quarantine and the
-    archive; re-running on the same or more pages leaves one record per URL,
-    the newest valid fetch.
+    archive; re-running on the same or more pages parses only the fetches that
+    it has not seen and leaves one record per URL, the newest valid fetch.
     """
     target = target or run_dir(spark, "ingest_detail_pages")
-    parsed = I.parsed_details(spark, base)
-    parsed.write.mode("overwrite").parquet(target + "/parsed")
-    parsed = spark.read.parquet(target + "/parsed")
+    pages = load(spark, base, "detail_pages")
+    fetches = pages.select("fetch_id")
+    if path_exists(spark, target + "/fetches"):
+        fetches = fetches.join(spark.read.parquet(target + "/fetches"), "fetch_id", "left_anti")
+        # Chosen by id alone; page bodies are not moved to be compared.
+        pages = pages.join(fetches, "fetch_id", "left_semi")
+    step = run_dir(spark, "parsed_details")
+    extract.parse_detail_pages(pages.select("fetch_id", "url", "fetched_at", "status", "html")).write.parquet(step + "/parsed")
+    parsed = spark.read.parquet(step + "/parsed")
     rejects = extract.detail_flags(parsed, keep=("fetch_id", "url", "fetched_at", "status")).where(
         "not has_table"
     ).drop("has_table")
@@ -267,30 +273,41 @@ def ingest_detail_pages(spark: SparkSession, base: str, target: str | None = Non
     rejects.write.mode("append").parquet(target + "/rejects")
     records = I.typed_records(parsed)
     cur = latest.upsert_latest(records, target + "/records", ["url"], ["fetched_at", "fetch_id"])
-    P.append_to_archive(P.detail_page_table(load(spark, base, "detail_pages")), target + "/archive")
+    P.append_to_archive(P.detail_page_table(pages), target + "/archive")
+    parsed.select("fetch_id").write.mode("append").parquet(target + "/fetches")
     return cur.select("fetch_id", "fetched_at", *TYPED_RECORD_FIELDS)
 
 
-def write_records_by_year(spark: SparkSession, base: str) -> DataFrame:
-    """Current records stored partitioned by signing year, read back."""
-    path = run_dir(spark, "write_records_by_year") + "/records"
+def write_records_by_year(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Current records stored partitioned by signing year, read back.
+
+    Each run writes a new version of the table ``target``, so a record whose
+    signing year changed leaves nothing behind in its old partition, and
+    readers of the version before are not disturbed.
+    """
+    target = target or run_dir(spark, "write_records_by_year") + "/records"
+    done = [int(d[2:]) for d in list_dirs(spark, target) if d.startswith("v=") and d[2:].isdigit()]
+    path = f"{target}/v={max(done, default=0) + 1}"
     cur = I.current_records(I.parsed_details(spark, base)).withColumn("sign_year", F.year("date4sign"))
     cur = clustered_for(cur, ["sign_year"], ["url"], materialize=True)
-    cur.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sign_year").parquet(path)
+    cur.write.partitionBy("sign_year").parquet(path)
     back = spark.read.parquet(path)
     return back.select("url", "fetch_id", "date4sign", F.col("sign_year").cast("int").alias("sign_year"))
 
 
-def merge_feed_into_records(spark: SparkSession, base: str) -> DataFrame:
-    """Exported and freshly ingested records merged into one current record per URL."""
-    path = run_dir(spark, "merge_feed_into_records")
+def merge_feed_into_records(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Exported and page records merged into the table ``target``, one current record per URL.
+
+    Merging again, or merging another folder of tables, updates the same table.
+    """
+    target = target or run_dir(spark, "merge_feed_into_records") + "/records"
     feed = I.typed_feed(spark, base).select(
         F.lit("feed").alias("origin"), F.col("exported_at").alias("as_of"), "feed_file", *TYPED_RECORD_FIELDS
     )
-    pages = ingest_detail_pages(spark, base, target=path + "/ingest").select(
+    pages = I.current_records(I.parsed_details(spark, base)).select(
         F.lit("page").alias("origin"), F.col("fetched_at").alias("as_of"),
         F.lit(None).cast("string").alias("feed_file"), *TYPED_RECORD_FIELDS,
     )
     cands = feed.unionByName(pages).withColumn("_page_first", (F.col("origin") == "page").cast("int"))
-    merged = latest.upsert_latest(cands, path + "/records", ["url"], ["as_of", "_page_first", "feed_file"])
+    merged = latest.upsert_latest(cands, target, ["url"], ["as_of", "_page_first", "feed_file"])
     return merged.select("origin", "as_of", *TYPED_RECORD_FIELDS)

@@ -31,7 +31,7 @@ def archive_pages(spark: SparkSession, base: str, path: str | None = None) -> Da
     does not hold yet. Without ``path`` a fresh archive is started.
     """
     path = path or run_dir(spark, "archive_pages") + "/archive"
-    return P.archive_pages(read_pages(spark, base), path)
+    return P.archive_pages(read_pages(spark, base), path).select("kind", "id", "url", "host", "fetch_date", "html")
 
 
 def filter_domains(spark: SparkSession, base: str, domains=("portal.example",)) -> DataFrame:

@@ -175,8 +175,9 @@ def invalid_searches(spark: SparkSession, base: str) -> DataFrame:
         (has("area") & (F.col("area_op").isNull() | F.col("area_value").isNull())).alias("bad_area"),
         F.coalesce((F.col("sort_by_date") & F.col("sort_by_time")), F.lit(False)).alias("both_sorts"),
     ).where("bad_date or unknown_category or bad_area or both_sorts")
-    out.write.parquet(run_dir(spark, "invalid_searches") + "/quarantine")
-    return out
+    path = run_dir(spark, "invalid_searches") + "/quarantine"
+    out.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def search_many(spark: SparkSession, base: str) -> DataFrame:
@@ -259,10 +260,12 @@ def feed_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """URLs exported more than once, with copies, distinct versions and files."""
     feed = load(spark, base, "record_feed")
     record = [c for c in feed.columns if c not in ("feed_file", "exported_at")]
-    return feed.groupBy("url").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct(*feed.columns)).alias("n_distinct_rows"),
-        F.count_distinct(F.struct(*record)).alias("n_versions"),
+    # Equal rows are counted first, so the distinct counts see each version of a record once.
+    rows = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return rows.groupBy("url").agg(
+        F.sum("_copies").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct_rows"),
+        F.count_distinct(F.sha2(F.to_json(F.struct(*record), {"ignoreNullFields": "false"}), 256)).alias("n_versions"),
         F.count_distinct("feed_file").alias("n_files"),
     ).where("n_rows > 1")
 

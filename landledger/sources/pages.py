@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.sources.feeds import decode_lines
-from landledger.workspace import broadcast_if_small, clustered_for, path_exists, ship_code
+from landledger.workspace import path_exists, ship_code
 
 PAGE_COLUMNS = ["kind", "id", "url", "search_id", "page_no", "status", "fetched_at", "html"]
 # The archive's columns; the partition columns are named with their types so no value is re-typed on read.
-ARCHIVE_SCHEMA = "kind string, id bigint, url string, html string, host string, fetch_date date"
+ARCHIVE_SCHEMA = ("kind string, id bigint, url string, search_id string, page_no int, status int, "
+                  "fetched_at timestamp_ntz, html string, host string, fetch_date date")
 
 
 def host_of(url) -> Column:
@@ -63,23 +64,24 @@ def append_to_archive(pages: DataFrame, path: str) -> None:
 
     ``(kind, id)`` identifies a fetch and is unique in a page table. The
     fetches not yet archived are found by an anti join over the key columns
-    only; the pages are then kept by a semi join on that key set, broadcast when
-    it is small (a re-run or a small increment), so page bodies are not
-    shuffled just to be compared. Running the same batch again adds nothing.
+    only; the pages are then kept by a semi join on that key set, which adaptive
+    execution broadcasts when it is small. Running the same batch again adds
+    nothing. Pages are sorted where they were read and written without a
+    shuffle of their bodies: fetch ids follow fetch time, so an input split
+    covers few days and a task writes few files.
     """
     spark = pages.sparkSession
     rows = pages.select(
-        "kind", "id", "url", host_of("url").alias("host"), F.to_date("fetched_at").alias("fetch_date"), "html"
+        *PAGE_COLUMNS, host_of("url").alias("host"), F.to_date("fetched_at").alias("fetch_date")
     )
     if path_exists(spark, path):
         keys = ["kind", "id", "host", "fetch_date"]
         existing = read_archive(spark, path).select(*[F.col(c).alias(f"_a_{c}") for c in keys])
         mine = rows.select(*keys)
         fresh = mine.join(existing, _same_fetch(mine, existing, "_a_"), "left_anti")
-        fresh = broadcast_if_small(fresh.select(*[F.col(c).alias(f"_f_{c}") for c in keys]))
+        fresh = fresh.select(*[F.col(c).alias(f"_f_{c}") for c in keys])
         rows = rows.join(fresh, _same_fetch(rows, fresh, "_f_"), "left_semi")
-    rows = clustered_for(rows, ["host", "fetch_date"], ["kind", "id"])
-    rows.write.mode("append").partitionBy("host", "fetch_date").parquet(path)
+    rows.sortWithinPartitions("host", "fetch_date", "kind", "id").write.mode("append").partitionBy("host", "fetch_date").parquet(path)
 
 
 def _same_fetch(left: DataFrame, right: DataFrame, prefix: str):
@@ -89,8 +91,8 @@ def _same_fetch(left: DataFrame, right: DataFrame, prefix: str):
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archive at ``path``: one row per fetch with kind, id, url, host, fetch_date and html."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select("kind", "id", "url", "host", "fetch_date", "html")
+    """The archive at ``path``: one row per fetch with all its page columns, host and fetch date."""
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
 
 
 def archive_pages(pages: DataFrame, path: str) -> DataFrame:
