@@ -101,6 +101,8 @@ class Coder:
             x = self.freq[ids] * (x >> _BITS) + slot - self.start[ids]
             short = x < _LOW
             n = int(short.sum())
+            if at + n > len(words):
+                raise ValueError("a token block is damaged: it ends too early")
             x[short] = (x[short] << _WORD) | words[at:at + n]
             at += n
             state[:len(x)] = x
