@@ -115,13 +115,13 @@ class PieceModel:
             end -= len(last[end])
         return path[::-1]
 
-    def learn(self, words: set[str]) -> None:
-        """Encode the words that are not known yet, in order, so that each resumes where it parts from the one before."""
+    def learn(self, words: set[str]) -> list[str]:
+        """Encode the words that are not known yet and return them.
+
+        They are taken in order, so that each resumes where it parts from the one before.
+        """
         known = self.words
-        new = [w for w in words if w not in known]
-        if len(known) + len(new) > self.limit:
-            known.clear()
-            new = list(words)
+        new = list(words.difference(known))
         marked = sorted((w.replace(" ", SPACE), w) for w in new)
         before, last = "", [""]
         for text, word in marked:
@@ -137,6 +137,7 @@ class PieceModel:
                 self.extend(text, last)
                 before, path = text, self._path(last, len(text))
             known[word] = [i for p in path for i in self.id_list(p)]
+        return new
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of whole texts, without begin or end marks."""
@@ -145,8 +146,12 @@ class PieceModel:
                     for t in texts]
         # A word with the spaces before it has the same ids everywhere.
         cut = [_split_words(t) if t else [] for t in texts]
-        self.learn({w for words in cut for w in words})
-        return [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in cut]
+        new = self.learn(set(chain.from_iterable(cut)))
+        out = [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in cut]
+        if len(self.words) > self.limit:  # the words met first stay, which the frequent ones are among
+            for word in new:
+                del self.words[word]
+        return out
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``, without the space put before the first word."""

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import sentencepiece
@@ -45,14 +46,11 @@ class WholeTokens(dict):
         self.update(self.whole)
         self.limit = limit
 
-    def learn(self, words: set[str]) -> None:
-        """Merge the words that are not known yet, all at once."""
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > self.limit:
-            self.clear()
-            self.update(self.whole)
-            new = list(words - self.whole.keys())
+    def learn(self, words: set[str]) -> list[str]:
+        """Merge the words that are not known yet, all at once, and return them."""
+        new = list(words.difference(self))
         self.update(zip(new, map(len, self.library.encode(new, num_threads=1))))
+        return new
 
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text, as the library counts them."""
@@ -60,9 +58,13 @@ class WholeTokens(dict):
         plain = [self.splits and t != "" and "  " not in t and SPACE not in t and t[0] != " " and t[-1] != " "
                  for t in texts]
         cut = [t.split(" ") if p else None for t, p in zip(texts, plain)]
-        self.learn({w for words in cut if words for w in words})
-        return [sum(map(self.__getitem__, words)) if words else len(self.library.encode(t))
-                for t, words in zip(texts, cut)]
+        new = self.learn(set(chain.from_iterable(filter(None, cut))))
+        counts = [sum(map(self.__getitem__, words)) if words else len(self.library.encode(t))
+                  for t, words in zip(texts, cut)]
+        if len(self) > self.limit:  # the words met first stay, which the frequent ones are among
+            for word in new:
+                del self[word]
+        return counts
 
 
 def count_tokens(docs: DataFrame, model: bytes | None = None, limit: int = 4096) -> DataFrame:
