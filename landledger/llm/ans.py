@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 
 TABLE_BITS = 20
-LANES = 512
+LANES = 1024
 CHECKPOINT_ROWS = 128
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)

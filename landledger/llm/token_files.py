@@ -9,8 +9,12 @@ not depend on one another, so any task can decode any of them.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +28,7 @@ from landledger.llm.words import slices
 from landledger.workspace import run_dir, ship_code
 
 END_ID = 2
-BLOCK_TOKENS = 1 << 17
+BLOCK_TOKENS = 1 << 18
 VOCABULARY = "byte_bpe_50k.json"
 _BLOCKS = ("part int, part_start long, doc_ids array<long>, lengths array<long>, words binary, offsets array<long>, "
            "states binary, checksum long")
@@ -36,19 +40,51 @@ def tokenizer_text(path: str | None = None) -> str:
         return f.read()
 
 
+# Punctuation that forms one pre-token when it ends a word. The apostrophe can begin a contraction.
+MARKS = string.punctuation.replace("'", "")
+RUN = re.compile(r" \s")  # a space that more white space follows
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter by which byte-level vocabularies write each byte: itself if visible, else the next one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = (b for b in range(256) if b not in visible)
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class WordIds(dict):
     """Token ids (as bytes) of words that follow a space, for byte-level tokenizers.
 
     Such a tokenizer cuts a text before each space that precedes a visible
     character, whatever stands before it, so equal words have equal ids.
+    ``limit`` words are remembered: those met first, which the frequent ones
+    are among.
     """
 
     def __init__(self, tokenizer: str, limit: int = 300_000):
         super().__init__()
         self.library = Tokenizer.from_str(tokenizer)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.letters = byte_letters()
         self.limit = limit
 
+    def merged(self, part: str) -> bytes:
+        """Ids of one pre-token."""
+        written = part.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.library.model.tokenize(written)]).tobytes()
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Letters, and letters with marks behind them, go straight to the merges; other words through the whole library."""
+        rest = []
+        for word in words:
+            letters = word.rstrip(MARKS)
+            if letters.isalpha():
+                ids = self.get(letters) or self.merged(" " + letters)
+                self[word] = ids + self.merged(word[len(letters):]) if letters != word else ids
+            else:
+                rest.append(word)
+        self.update(zip(rest, self.ids([" " + w for w in rest])))
+
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), 4096):
             for found in self.library.encode_batch(texts[start:start + 4096], add_special_tokens=False):
@@ -57,18 +93,18 @@ class WordIds(dict):
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts as little-endian 32-bit integers."""
         cut = [t.split(" ") for t in texts]
-        for i, (text, words) in enumerate(zip(texts, cut)):
+        for i, text in enumerate(texts):
             # Runs of white space belong together, and special strings are one id: such texts go whole.
-            if any(s in text for s in self.special) or not all(words) or any(w[0].isspace() for w in words):
+            if RUN.search(text) or any(s in text for s in self.special):
                 cut[i] = [text]
-        words = {w for found in cut for w in found[1:]}
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > self.limit:
-            self.clear()
-            new = list(words)
-        self.update(zip(new, self.ids([" " + w for w in new])))
-        return [first + b"".join(map(self.__getitem__, found[1:]))
-                for first, found in zip(self.ids([found[0] for found in cut]), cut)]
+        new = set(chain.from_iterable(found[1:] for found in cut)).difference(self)
+        self.learn(new)
+        out = [first + b"".join(map(self.__getitem__, found[1:]))
+               for first, found in zip(self.ids([found[0] for found in cut]), cut)]
+        if len(self) > self.limit:
+            for word in new:
+                del self[word]
+        return out
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:

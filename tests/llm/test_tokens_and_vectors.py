@@ -79,8 +79,8 @@ def test_blocks_decode_from_any_checkpoint_and_notice_damage():
     coder = ans.Coder(ans.quantized(np.bincount(ids)))
     block = coder.encode(ids)
     step = ans.LANES * ans.CHECKPOINT_ROWS
-    assert len(block.offsets) == 4
-    for k in range(4):
+    assert len(block.offsets) == -(-len(ids) // step) > 1
+    for k in range(len(block.offsets)):
         assert (coder.decode(block, k, 1) == ids[k * step:(k + 1) * step]).all()
     damaged = bytearray(block.words)
     damaged[1000] ^= 1
