@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landledger.llm.words import slices
-from landledger.workspace import ship_code
+from landledger.workspace import broadcast_if_small, checkpointed, ship_code
 
 BUCKETS = 1 << 16
 SAMPLE_PER_LANGUAGE = 600
@@ -154,9 +154,9 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> Langu
         F.sum("docs")).collect())
     frequency = np.array([counted.get(b, 0) for b in range(BUCKETS)])
     idf = np.log((1 + counted.get(-1, 0)) / (1 + frequency)) + 1
-    sizes = known.groupBy("lang").count()
+    sizes = broadcast_if_small(checkpointed(known.groupBy("lang").count()))
     draw = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    drawn = known.join(F.broadcast(sizes), "lang").where(draw < F.lit(float(sample)) / F.col("count"))
+    drawn = known.join(sizes, "lang").where(draw < F.lit(float(sample)) / F.col("count"))
     rows = drawn.select("lang", "text").mapInArrow(_features, "lang string, buckets binary, shares binary").collect()
     rows = sorted((r["lang"], r["buckets"], r["shares"]) for r in rows)
     order = np.random.default_rng(7).permutation(len(rows))

@@ -47,7 +47,7 @@ def statistics(text: str | None, classes: np.ndarray) -> list[float]:
     size = max(1, len(raw))
     lines = [line for line in raw.split(b"\n") if line.strip()]
     repeats = sum(map(bytes.__eq__, words, words[1:]))
-    capital = sum(map(bytes.istitle, words[:2000])) / max(1, min(n, 2000))
+    capital = sum(map(bytes.istitle, words)) / max(1, n)
     part = lambda count, total: float(np.log((count + 0.5) / (total + 50)))
     return [float(np.log1p(n)), part(upper, letters), part(digits, size), part(marks, size), part(symbols, size),
             part(bars, size), part(shouts, size), float(np.log1p((size - n) / max(1, n))),

@@ -79,22 +79,34 @@ def base_failed(text: Text) -> bool:
     return len(text.words) < 50 or 100 * text.n_repeat_words > 50 * len(text.words)
 
 
-def cascade_order(texts: list[str | None], rules: dict[str, Callable[[Text], bool]] | None = None) -> list[str]:
-    """Rule names by rejections per second on a sample, best first.
-
-    Costs are compared in steps of a factor of two, so small timing noise does
-    not matter; ties go by name. Any order gives the same verdicts.
-    """
-    rules = rules or RULES
+def _measure_rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Seconds spent and documents rejected by each rule, over whole texts that pass the base."""
     hashes = WordHashes()
-    sample = [t for t in (read(x, hashes) for x in texts) if not base_failed(t)]
-    worth = {}
-    for name, rule in rules.items():
-        start = time.perf_counter()
-        rejected = sum(map(rule, sample))
-        cost = max(time.perf_counter() - start, 1e-6)
-        worth[name] = (rejected + 0.5) / 2.0 ** round(np.log2(cost))
-    return sorted(rules, key=lambda name: (-worth[name], name))
+    seconds, rejected = dict.fromkeys(RULES, 0.0), dict.fromkeys(RULES, 0)
+    for part in slices(batches):
+        sample = [t for t in (read(x, hashes) for x in part.column("text").to_pylist()) if not base_failed(t)]
+        for name, rule in RULES.items():
+            start = time.perf_counter()
+            rejected[name] += sum(map(rule, sample))
+            seconds[name] += time.perf_counter() - start
+    yield pa.record_batch([pa.array(list(RULES)), pa.array(list(seconds.values()), pa.float64()),
+                           pa.array(list(rejected.values()), pa.int64())], ["rule", "seconds", "rejected"])
+
+
+def cascade_order(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> list[str]:
+    """Rule names by rejections per second on about ``sample_docs`` random rows, best first.
+
+    The rules are measured where the texts are; one row for each rule comes
+    back. Costs are compared in steps of a factor of two, so small timing noise
+    does not matter; ties go by name. Any order gives the same verdicts.
+    """
+    ship_code()
+    share = min(1.0, sample_docs / max(1, docs.count()))
+    measured = docs.select("text").sample(share, seed=3).mapInArrow(
+        _measure_rules, "rule string, seconds double, rejected long").groupBy("rule").agg(
+        F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected")).collect()
+    worth = {r["rule"]: (r["rejected"] + 0.5) / 2.0 ** round(np.log2(max(r["seconds"], 1e-6))) for r in measured}
+    return sorted(RULES, key=lambda name: (-worth.get(name, 0), name))
 
 
 def check_quality(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
@@ -103,13 +115,13 @@ def check_quality(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
     Whole texts are read. A document with fewer than 50 words, or with more
     than half of its words in repeated three-word windows, fails at once; the
     others are kept unless a rule of the cascade rejects them. Null and empty
-    texts have no words and fail. ``sample_docs`` rows, spread over the table,
-    set the order of the rules and nothing else. Other columns are ignored.
+    texts have no words and fail. About ``sample_docs`` rows, drawn from the
+    whole table, set the order of the rules and nothing else. Other columns are
+    ignored.
     """
     ship_code()
     docs = docs.select("doc_id", "text")
-    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(64)) == 0).select(F.substring("text", 1, 20_000)).limit(sample_docs)
-    order = cascade_order([row[0] for row in some.collect()])
+    order = cascade_order(docs, sample_docs)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()

@@ -165,10 +165,17 @@ def test_quality_rules_statistics(spark, rows):
     assert sum(r.kept for r in got) > 20
 
 
-def test_cascade_order_never_changes_verdicts():
-    texts = ["word " * 60, "A!! " * 70, "fine text with other words " * 3 + " ".join(f"w{i}x" for i in range(80))]
-    order = quality_rules.cascade_order(texts)
-    assert sorted(order) == sorted(quality_rules.RULES)
+def test_cascade_order_never_changes_verdicts(spark, monkeypatch):
+    plain = " ".join(f"word{i}" for i in range(80))
+    docs = spark.createDataFrame(enumerate([plain, plain.upper(), plain.replace(" ", " #$ "), "! ".join(plain.split()), None, ""]),
+                                 "doc_id long, text string")
+    assert sorted(quality_rules.cascade_order(docs)) == sorted(quality_rules.RULES)
+    assert sorted(quality_rules.cascade_order(docs.limit(0))) == sorted(quality_rules.RULES)
+    verdicts = []
+    for order in (list(quality_rules.RULES), list(quality_rules.RULES)[::-1]):
+        monkeypatch.setattr(quality_rules, "cascade_order", lambda *_: order)
+        verdicts.append({r.doc_id: r.kept for r in quality_rules.check_quality(docs).collect()})
+    assert verdicts[0] == verdicts[1] == {0: True, 1: False, 2: False, 3: False, 4: False, 5: False}
 
 
 @pytest.fixture(scope="module")
