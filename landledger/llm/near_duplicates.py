@@ -6,8 +6,8 @@ signatures. In each order, the rows next to one another share the longest
 common prefix there is in that region: in a sparse region a short prefix
 suffices, in a crowd of similar documents the order itself goes deeper. Such
 neighbours are the candidates. The links that hold on the full sets are joined
-into components, and documents that just missed a component are tried against
-its best-linked document as well.
+into components, and components that lie near each other without a link are
+searched once more by an exact join.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from landledger.workspace import checkpointed, ship_code
 HASHES = 64
 ORDERS = 16
 NEIGHBOURS = 4
-HUBS = 16
+SPREAD_ROWS = 10_000
 # Agreeing signature values below which a candidate is not looked up. A pair at
 # similarity 0.75 agrees in 48 of 64 on average, with a deviation of 3.5.
 LEAST_AGREEING = 32
@@ -139,24 +139,43 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int = 75) -> Dat
         F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("low", "high")
 
 
-def hub_pairs(pairs: DataFrame, links: DataFrame, members: DataFrame) -> DataFrame:
-    """Pair documents that just missed a component with that component's best-linked documents.
+def overlooked_pairs(pairs: DataFrame, members: DataFrame, sets: DataFrame, percent: int = 75) -> DataFrame:
+    """``(low, high)`` pairs that can still link two components which ``pairs`` found near each other.
 
-    Among many altered copies of one text, two copies can differ too much from
-    each other while both are close to the text they come from. A component
-    has up to ``HUBS`` such documents, the best of as many random parts of it.
+    In a crowd of altered copies, a document's one true link can lie further
+    off than the neighbours of every order. Components with an unlinked
+    candidate pair between them are therefore searched again, this time
+    exactly: with the shingles of each set sorted from rare to frequent, two
+    linked sets meet early in both, so only those beginnings are joined. The
+    component that has most of a shingle's rows is not joined with itself.
     """
-    degree = links.select(F.explode(F.array("low", "high")).alias("node")).groupBy("node").count()
-    hubs = members.join(degree, "node").groupBy("component", F.pmod(F.xxhash64("node"), F.lit(HUBS))).agg(
-        F.max_by("node", F.struct("count", -F.col("node"))).alias("hub")).groupBy("component").agg(
-        F.collect_list("hub").alias("hubs"))
     placed = lambda name: members.select(F.col("node").alias(name), F.col("component").alias(f"{name}_in"))
-    apart = pairs.join(placed("low"), "low", "left").join(placed("high"), "high", "left").where(
-        ~F.coalesce(F.col("low_in") == F.col("high_in"), F.lit(False)))
-    outside = apart.select("low", F.col("high_in").alias("component")).unionAll(
-        apart.select("high", F.col("low_in").alias("component"))).distinct()
-    tried = outside.join(hubs, "component").select(F.col("low").alias("a"), F.explode("hubs").alias("b"))
-    return tried.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).distinct()
+    apart = pairs.join(placed("low"), "low", "left").join(placed("high"), "high", "left").select(
+        F.coalesce("low_in", "low").alias("a"), F.coalesce("high_in", "high").alias("b")).where("a != b")
+    near = apart.select(F.explode(F.array("a", "b")).alias("component")).distinct()
+    region = sets.join(members, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("component"), F.size("shingles").alias("n"), "shingles").join(
+        near, "component", "left_semi")
+    rows = region.select("doc_id", "component", "n", F.explode("shingles").alias("shingle"))
+    # Shingles of one component alone link nothing; they count as the rarest.
+    shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("rows"), F.min("component").alias("a"),
+                                         F.max("component").alias("b")).where("a != b").select("shingle", "rows")
+    ordered = rows.join(shared, "shingle").groupBy("doc_id", "component", "n").agg(
+        F.sort_array(F.collect_list(F.struct("rows", "shingle"))).alias("found"))
+    starts = checkpointed(ordered.select("doc_id", "component", "n", F.size("found").alias("m"), F.posexplode("found")).select(
+        "doc_id", "component", "n", "col.*", (F.col("m") - F.col("pos")).alias("left")).where(
+        F.col("left") * 100 >= F.col("n") * percent))
+    main = starts.groupBy("shingle", "component").count().groupBy("shingle").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"))
+    # A frequent shingle is spread over several keys.
+    keys = F.floor(F.col("rows") / SPREAD_ROWS) + 1
+    every = starts.withColumn("key", F.pmod(F.xxhash64("doc_id"), keys)).alias("x")
+    others = starts.join(main, "shingle").where("component != main").withColumn(
+        "key", F.explode(F.sequence(F.lit(0), keys - 1))).alias("y")
+    met = every.join(others, ["shingle", "key"]).where(
+        (F.col("x.component") != F.col("y.component")) &
+        (F.least("x.left", "y.left") * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent))
+    return met.select(F.least("x.doc_id", "y.doc_id").alias("low"), F.greatest("x.doc_id", "y.doc_id").alias("high")).distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -178,8 +197,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     pairs = checkpointed(_candidates(classes))
     sets = checkpointed(shingle_sets(docs, pairs))
     links = checkpointed(confirmed_links(pairs, sets, percent))
-    late = hub_pairs(pairs, links, connected_components(links))
-    members = connected_components(links.unionAll(confirmed_links(late, sets, percent)))
+    overlooked = overlooked_pairs(pairs, connected_components(links), sets, percent)
+    members = connected_components(links.unionAll(confirmed_links(overlooked, sets, percent)))
     named = classes.join(members, F.col("doc_id") == F.col("node"), "left").select(
         "set_print", F.coalesce("component", "doc_id").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

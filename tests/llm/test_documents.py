@@ -82,6 +82,28 @@ def test_near_duplicates_equal_all_pairs(spark, rows):
     assert {r.doc_id for r in kept.collect()} == {find(i) for i in sets} | {None}
 
 
+def test_nearby_components_lose_no_link(spark, words):
+    rng = random.Random(5)
+    origin = rng.choices(words, k=120)
+    texts = {}
+    for i in range(1, 91):  # a crowd of copies, most of them too different from one another
+        copy = list(origin)
+        for j in rng.sample(range(120), rng.randint(1, 5)):
+            copy[j] = rng.choice(words)
+        texts[i] = " ".join(copy[:rng.randint(100, 120)])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    sets = {i: shingles(t) for i, t in texts.items()}
+    linked = {(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    root = {i: 1 if i <= 30 else 31 if i <= 40 else i for i in sets}  # as if few links had been found so far
+    members = spark.createDataFrame([(i, root[i]) for i in range(1, 41)], "node long, component long")
+    pairs = spark.createDataFrame([(i, i + 1) for i in range(1, 90)], "low long, high long")
+    found = near_duplicates.shingle_sets(docs, pairs)
+    tried = near_duplicates.overlooked_pairs(pairs, members, found)
+    got = {(r.low, r.high) for r in near_duplicates.confirmed_links(tried, found).collect()}
+    want = {(a, b) for a, b in linked if root[a] != root[b]}
+    assert got == want and 100 < len(want) < 3000
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(1, i) for i in range(2, 60)] + [(70, 90), (80, 90)]
     got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "low long, high long")).collect()}
