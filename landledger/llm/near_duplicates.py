@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from landledger.llm.components import connected_components
 from landledger.llm.words import WordHashes, shingle_set, slices
-from landledger.workspace import checkpointed, ship_code
+from landledger.workspace import broadcast_if_small, checkpointed, ship_code
 
 HASHES = 64
 ORDERS = 16
@@ -125,9 +125,12 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shingle_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``(doc_id, shingles)`` of the documents that ``pairs(low, high)`` name, and of no others."""
-    named = pairs.select(F.col("low").alias("doc_id")).unionAll(pairs.select(F.col("high").alias("doc_id"))).distinct()
-    return docs.join(named, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
+    """``(doc_id, shingles)`` of the documents that ``pairs(low, high)`` name, and of no others.
+
+    While the named ids are few enough to broadcast, no text is shuffled.
+    """
+    named = checkpointed(pairs.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct())
+    return docs.join(broadcast_if_small(named), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int = 75) -> DataFrame:
