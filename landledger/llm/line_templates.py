@@ -1,11 +1,15 @@
 """Line de-duplication over a tree of log templates, in native expressions.
 
-A line is parsed to a fixed depth: by its number of tokens, then by its leading
-tokens, then by the rest, with variable fields (tokens that hold a digit or an
-``@``: dates, amounts, addresses, ids) replaced by a wildcard at every level.
-Lines with the same path are instances of one template. A template that recurs
-across documents stays in the document where it first occurs and is dropped
-from all others.
+Variable fields (tokens that hold a digit or an ``@``: dates, amounts,
+addresses, ids) are replaced by a wildcard, and lines that are then equal are
+instances of one template. Fields that vary without a digit, such as names,
+places and edited words, are found in a tree: its first level is the number of
+tokens, its second the runs of neighbouring tokens that make up a line. There
+is one run more than tokens may differ, so two lines of one template have a run
+in common and meet below it, wherever they differ. Lines that meet are compared
+token by token with the first line there, and the few that differ become
+wildcards of its template. A template that recurs across documents stays in the
+document where it first occurs and is dropped from all others.
 """
 
 from __future__ import annotations
@@ -14,19 +18,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landledger.llm.words import SPACES
+from landledger.workspace import broadcast_if_small, checkpointed
 
 # Whole tokens that hold a digit or "@"; possessive, so long tokens cost one pass.
 VARIABLE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
-LEADING_TOKENS = 4
+WILDCARD = "<*>"
 LEAST_TOKENS = 3
+# Wildcards aside, one token in so many may differ between lines of a template.
+TOKENS_PER_CHANGE = 5
 
 
-def template_path(line: Column, leading: int = LEADING_TOKENS) -> list[Column]:
-    """The levels of the tree for a line: token count, leading tokens, remaining tokens (hashed)."""
-    general = F.when(line.rlike("[0-9@]"), F.regexp_replace(line, VARIABLE, "<*>")).otherwise(line)
-    tokens = F.filter(F.split(general, SPACES), lambda t: t != "")
-    return [F.size(tokens).alias("n_tokens"), F.xxhash64(F.slice(tokens, 1, leading)).alias("lead"),
-            F.xxhash64(F.slice(tokens, leading + 1, 1 << 30)).alias("rest")]
+def _tokens(line: Column) -> Column:
+    return F.filter(F.split(line, SPACES), lambda t: t != "")
+
+
+def with_template(lines: DataFrame, least_tokens: int = LEAST_TOKENS) -> DataFrame:
+    """Add ``tokens``, ``n_tokens``, ``runs`` (a hash for each run of tokens) and ``template`` (their hash) to ``line``s.
+
+    Lines without tokens and lines of fewer than ``least_tokens`` tokens are left out.
+    """
+    general = F.when(F.col("line").rlike("[0-9@]"), F.regexp_replace("line", VARIABLE, WILDCARD)).otherwise(F.col("line"))
+    cut = lines.withColumn("tokens", _tokens(general)).withColumn("n_tokens", F.size("tokens")).where(
+        F.col("n_tokens") >= least_tokens)
+    last = F.floor(F.col("n_tokens") / TOKENS_PER_CHANGE).cast("int")
+    start = lambda i: F.floor(i * F.col("n_tokens").cast("long") / (last + 1)).cast("int")
+    runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
+        F.slice("tokens", start(i) + 1, start(i + 1) - start(i))))
+    return cut.withColumn("runs", runs).withColumn("template", F.xxhash64("n_tokens", "runs"))
+
+
+def similar_templates(docs: DataFrame, placed: DataFrame, least_tokens: int = LEAST_TOKENS) -> DataFrame:
+    """``(template, similar)``: the earliest template found from which each one differs in few tokens."""
+    path = ["n_tokens", "place", "run"]
+    runs = placed.where(F.col("n_tokens") >= TOKENS_PER_CHANGE).select(
+        "template", "doc_id", "position", "n_tokens", F.posexplode("runs").alias("place", "run"))
+    shared = checkpointed(runs.groupBy(*path).agg(F.min("template").alias("a"), F.max("template").alias("b")).where(
+        "a != b").select(*path))
+    met = checkpointed(runs.join(broadcast_if_small(shared), path).groupBy(*path, "template").agg(
+        F.min(F.struct("doc_id", "position")).alias("at")))
+    first = met.groupBy(*path).agg(F.min(F.struct("at", "template")).alias("first"))
+    pairs = checkpointed(met.join(first, path).where(F.col("template") != F.col("first.template")).select(
+        "template", "at", "first").distinct())
+    # Only the lines to compare are read again.
+    wanted = checkpointed(pairs.select(F.explode(F.array("at", "first.at")).alias("at")).groupBy(
+        F.col("at.doc_id").alias("doc_id")).agg(F.collect_set("at.position").alias("positions")))
+    lines = docs.join(broadcast_if_small(wanted), "doc_id").select(
+        "positions", F.posexplode(F.split("text", "\n")).alias("position", "line")).where(
+        F.array_contains("positions", F.col("position")))
+    tokens = checkpointed(with_template(lines.select("line"), least_tokens).select("template", "tokens").dropDuplicates(["template"]))
+    both = pairs.join(tokens.withColumnRenamed("tokens", "a"), "template").join(
+        tokens.select(F.col("template").alias("_first"), F.col("tokens").alias("b")), F.col("first.template") == F.col("_first"))
+    changed = F.size(F.filter(F.zip_with("a", "b", lambda x, y: x != y), lambda x: x))
+    constant = F.size(F.filter(F.zip_with("a", "b", lambda x, y: (x == y) & (x != WILDCARD)), lambda x: x))
+    return both.where(changed * TOKENS_PER_CHANGE <= changed + constant).groupBy("template").agg(
+        F.min("first")["template"].alias("similar"))
 
 
 def recurring_lines(docs: DataFrame, least_docs: int = 2, least_tokens: int = LEAST_TOKENS) -> DataFrame:
@@ -35,18 +80,20 @@ def recurring_lines(docs: DataFrame, least_docs: int = 2, least_tokens: int = LE
     Only templates found in ``least_docs`` documents or more count. Lines of
     fewer than ``least_tokens`` tokens are too short to tell and never count.
     """
-    lines = docs.where("doc_id is not null and text is not null").select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    path = ["n_tokens", "lead", "rest"]
-    placed = lines.select("doc_id", "position", *template_path(F.col("line"))).where(F.col("n_tokens") >= least_tokens)
+    docs = docs.where("doc_id is not null and text is not null")
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+    placed = checkpointed(with_template(lines, least_tokens).select("doc_id", "position", "n_tokens", "runs", "template"))
+    similar = checkpointed(similar_templates(docs, placed, least_tokens))
+    placed = placed.select("doc_id", "position", "template").join(broadcast_if_small(similar), "template", "left").select(
+        "doc_id", "position", F.coalesce("similar", "template").alias("template"))
     # One row for each template and document at most, combined before the shuffle.
     if least_docs == 2:
-        templates = placed.groupBy(*path).agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where(
+        templates = placed.groupBy("template").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where(
             "_first < _last")
     else:
-        templates = placed.groupBy(*path, "doc_id").agg(F.lit(1)).groupBy(*path).agg(
+        templates = placed.groupBy("template", "doc_id").agg(F.lit(1)).groupBy("template").agg(
             F.min("doc_id").alias("_first"), F.count(F.lit(1)).alias("_docs")).where(F.col("_docs") >= least_docs)
-    return placed.join(templates.select(*path, "_first"), path).where("doc_id > _first").select("doc_id", "position")
+    return placed.join(templates.select("template", "_first"), "template").where("doc_id > _first").select("doc_id", "position")
 
 
 def deduplicate_lines(docs: DataFrame, least_docs: int = 2, least_tokens: int = LEAST_TOKENS,

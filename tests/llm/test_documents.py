@@ -123,6 +123,16 @@ def test_recurring_templates_stay_where_they_first_occur(spark):
     assert {r.doc_id: r.text for r in thrice.collect()} == {i: t for i, t, *_ in docs}
 
 
+def test_fields_without_digits_vary_within_a_template(spark):
+    line = "Dear {} we thank you for your visit to our house in {} and hope to see you again on {} soon"
+    own = "Dear Ann we ask all of you who read our long letter from Rome to write back on any day you like"
+    texts = {1: line.format("Ann", "Rome", "May 3"), 2: line.format("Bob", "Rome", "May 4"), 3: line.format("Ann", "Oslo", "June 12"),
+             4: own, 5: "own text\n" + line.format("Cleo", "Bonn", "May 30"), 6: line.format("Ann", "Rome", "May 3") + " or later"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_templates.deduplicate_lines(docs).collect()}
+    assert got == {**texts, 2: "", 3: "", 5: "own text"}
+
+
 def targets(sizes, weights, most=3):
     """Share by weight, stop sources at their limit, share the excess again."""
     total, full = sum(sizes.values()), set()
