@@ -35,11 +35,12 @@ def _tokens(line: Column) -> Column:
 def with_template(lines: DataFrame, least_tokens: int = LEAST_TOKENS) -> DataFrame:
     """Add ``tokens``, ``n_tokens``, ``runs`` (a hash for each run of tokens) and ``template`` (their hash) to ``line``s.
 
-    Lines without tokens and lines of fewer than ``least_tokens`` tokens are left out.
+    A line of fewer than ``least_tokens`` tokens gets no wildcards and is its own template. Blank lines are left out.
     """
-    general = F.when(F.col("line").rlike("[0-9@]"), F.regexp_replace("line", VARIABLE, WILDCARD)).otherwise(F.col("line"))
-    cut = lines.withColumn("tokens", _tokens(general)).withColumn("n_tokens", F.size("tokens")).where(
-        F.col("n_tokens") >= least_tokens)
+    general = F.when(F.col("line").rlike("[0-9@]"), _tokens(F.regexp_replace("line", VARIABLE, WILDCARD)))
+    cut = lines.withColumn("general", general).withColumn("tokens", F.when(
+        F.size("general") >= least_tokens, F.col("general")).otherwise(_tokens(F.col("line")))).withColumn(
+        "n_tokens", F.size("tokens")).where("n_tokens > 0")
     last = F.floor(F.col("n_tokens") / TOKENS_PER_CHANGE).cast("int")
     start = lambda i: F.floor(i * F.col("n_tokens").cast("long") / (last + 1)).cast("int")
     runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
@@ -78,7 +79,8 @@ def recurring_lines(docs: DataFrame, least_docs: int = 2, least_tokens: int = LE
     """``(doc_id, position)`` of each line whose template occurs in an earlier document too.
 
     Only templates found in ``least_docs`` documents or more count. Lines of
-    fewer than ``least_tokens`` tokens are too short to tell and never count.
+    fewer than ``least_tokens`` tokens are too short for wildcards and count
+    only where they recur token by token. Blank lines never count.
     """
     docs = docs.where("doc_id is not null and text is not null")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "line"))

@@ -118,11 +118,18 @@ def test_recurring_templates_stay_where_they_first_occur(spark):
             (None, "Order 7 of 2023-01-31 shipped", "en", "s")]
     got = {r.doc_id: (r.text, r.n_dropped) for r in line_templates.deduplicate_lines(table(spark, docs), counts=True).collect()}
     assert got == {1: (docs[1][1], 0), 2: ("", 1), 3: ("own line number three here", 1), 4: (None, 0), 5: ("", 0),
-                   6: (docs[5][1], 0), 7: (docs[6][1], 0), None: (docs[7][1], 0)}
+                   6: (docs[5][1], 0), 7: ("Order 1 of x shipped", 1), None: (docs[7][1], 0)}
     thrice = line_templates.deduplicate_lines(table(spark, docs), least_docs=4)
     assert {r.doc_id: r.text for r in thrice.collect()} == {i: t for i, t, *_ in docs}
 
 
+def test_short_lines_recur_token_by_token(spark):
+    texts = {1: "Share\n\nPage 3\n版权所有，未经许可不得转载。", 2: "版权所有，未经许可不得转载。\nown\n\nPage 4", 3: " Share \nPage 3\nshare"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_templates.deduplicate_lines(docs).collect()}
+    assert got == {1: texts[1], 2: "own\n\nPage 4", 3: "share"}
+
+
 def test_fields_without_digits_vary_within_a_template(spark):
     line = "Dear {} we thank you for your visit to our house in {} and hope to see you again on {} soon"
     own = "Dear Ann we ask all of you who read our long letter from Rome to write back on any day you like"
