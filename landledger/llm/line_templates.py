@@ -23,6 +23,7 @@ from landledger.workspace import broadcast_if_small, checkpointed
 # Whole tokens that hold a digit or "@"; possessive, so long tokens cost one pass.
 VARIABLE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
 WILDCARD = "<*>"
+# A template with wildcards needs so many constant tokens, and more of them than wildcards.
 LEAST_TOKENS = 3
 # Wildcards aside, one token in so many may differ between lines of a template.
 TOKENS_PER_CHANGE = 5
@@ -32,14 +33,20 @@ def _tokens(line: Column) -> Column:
     return F.filter(F.split(line, SPACES), lambda t: t != "")
 
 
+def _constant(token: Column) -> Column:
+    return ~token.rlike("[0-9@]") & (token != WILDCARD)
+
+
 def with_template(lines: DataFrame, least_tokens: int = LEAST_TOKENS) -> DataFrame:
     """Add ``tokens``, ``n_tokens``, ``runs`` (a hash for each run of tokens) and ``template`` (their hash) to ``line``s.
 
-    A line of fewer than ``least_tokens`` tokens gets no wildcards and is its own template. Blank lines are left out.
+    A line gets wildcards only where ``least_tokens`` tokens and more than half of them stay constant; others, such as
+    the rows of a table of numbers, are their own templates. Blank lines are left out.
     """
     general = F.when(F.col("line").rlike("[0-9@]"), _tokens(F.regexp_replace("line", VARIABLE, WILDCARD)))
+    constant = F.size(F.filter("general", lambda t: t != WILDCARD))
     cut = lines.withColumn("general", general).withColumn("tokens", F.when(
-        F.size("general") >= least_tokens, F.col("general")).otherwise(_tokens(F.col("line")))).withColumn(
+        (constant >= least_tokens) & (constant * 2 > F.size("general")), F.col("general")).otherwise(_tokens(F.col("line")))).withColumn(
         "n_tokens", F.size("tokens")).where("n_tokens > 0")
     last = F.floor(F.col("n_tokens") / TOKENS_PER_CHANGE).cast("int")
     start = lambda i: F.floor(i * F.col("n_tokens").cast("long") / (last + 1)).cast("int")
@@ -70,8 +77,9 @@ def similar_templates(docs: DataFrame, placed: DataFrame, least_tokens: int = LE
     both = pairs.join(tokens.withColumnRenamed("tokens", "a"), "template").join(
         tokens.select(F.col("template").alias("_first"), F.col("tokens").alias("b")), F.col("first.template") == F.col("_first"))
     changed = F.size(F.filter(F.zip_with("a", "b", lambda x, y: x != y), lambda x: x))
-    constant = F.size(F.filter(F.zip_with("a", "b", lambda x, y: (x == y) & (x != WILDCARD)), lambda x: x))
-    return both.where(changed * TOKENS_PER_CHANGE <= changed + constant).groupBy("template").agg(
+    constant = F.size(F.filter(F.zip_with("a", "b", lambda x, y: (x == y) & _constant(x)), lambda x: x))
+    return both.where((changed * TOKENS_PER_CHANGE <= changed + constant) & (constant >= least_tokens) & (
+        constant * 2 > F.size("a"))).groupBy("template").agg(
         F.min("first")["template"].alias("similar"))
 
 
@@ -79,8 +87,9 @@ def recurring_lines(docs: DataFrame, least_docs: int = 2, least_tokens: int = LE
     """``(doc_id, position)`` of each line whose template occurs in an earlier document too.
 
     Only templates found in ``least_docs`` documents or more count. Lines of
-    fewer than ``least_tokens`` tokens are too short for wildcards and count
-    only where they recur token by token. Blank lines never count.
+    fewer than ``least_tokens`` constant tokens, or with no more of them than
+    of variable ones, count only where they recur token by token. Blank lines
+    never count.
     """
     docs = docs.where("doc_id is not null and text is not null")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "line"))

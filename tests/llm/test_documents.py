@@ -130,6 +130,14 @@ def test_short_lines_recur_token_by_token(spark):
     assert got == {1: texts[1], 2: "own\n\nPage 4", 3: "share"}
 
 
+def test_rows_of_numbers_are_no_template(spark):
+    texts = {1: "12 34 56\nnorth 1 2 3 4\nsales by town and year 1 2 3 4 5 6", 2: "7 8 9\nnorth 5 6 7 8\n12 34 56",
+             3: "1 2 3\nsales by town and year 1 2 3 4 5 7"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_templates.deduplicate_lines(docs).collect()}
+    assert got == {**texts, 2: "7 8 9\nnorth 5 6 7 8"}
+
+
 def test_fields_without_digits_vary_within_a_template(spark):
     line = "Dear {} we thank you for your visit to our house in {} and hope to see you again on {} soon"
     own = "Dear Ann we ask all of you who read our long letter from Rome to write back on any day you like"
