@@ -27,6 +27,11 @@ def count_words(text: Column) -> Column:
         text.isNotNull().cast("long")
 
 
+def unnamed(docs: DataFrame) -> Column:
+    """A hash of the text for rows without ``doc_id``, which tells them apart; null for all others."""
+    return F.when(docs["doc_id"].isNull(), F.xxhash64(docs["text"]))
+
+
 def capped_targets(sources: DataFrame, most_repeats: int = MOST_REPEATS) -> DataFrame:
     """Add ``target``: the share of all words each row of ``(source, source_size, weight)`` should get.
 
@@ -86,7 +91,13 @@ def mix_sources(docs: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS,
     same rows and ``seed`` give the same mix. An empty table gives an empty
     result.
     """
-    sized = checkpointed(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")))
+    return _taken_words(docs, seed, block_words, shard_docs, most_repeats).drop("_unnamed")
+
+
+def _taken_words(docs: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS, shard_docs: int = SHARD_DOCS,
+                 most_repeats: int = MOST_REPEATS) -> DataFrame:
+    """The result of ``mix_sources`` with ``_unnamed``, the key of rows without ``doc_id``."""
+    sized = checkpointed(docs.select("doc_id", unnamed(docs).alias("_unnamed"), "source", count_words(F.col("text")).alias("size")))
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_docs"))
     place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("source").asc_nulls_last()))
     weighted = per_source.withColumn("place", place).withColumn("weight", (F.col("place") - 1) % 3 + 1)
@@ -98,9 +109,9 @@ def mix_sources(docs: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS,
         F.ceil(F.col("_docs") / shard_docs).alias("_shards")))
     small = targets.count() <= BROADCAST_ROWS
     placed = sized.join(F.broadcast(targets) if small else targets, sized["source"].eqNullSafe(F.col("_source")))
-    draw = F.xxhash64(F.lit(seed), "doc_id")
+    draw = F.xxhash64(F.lit(seed), "doc_id", "_unnamed")
     placed = placed.withColumn("_draw", draw).withColumn(
-        "_shard", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.col("_shards")))
+        "_shard", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "_unnamed"), F.col("_shards")))
     shards = placed.groupBy("place", "_shard").agg(F.sum("size").alias("_shard_size"),
                                                    F.first("_source_quota").alias("_source_quota"))
     quotas = apportion(shards, ["place"], "_shard", "_shard_size", "_source_quota").select(
@@ -113,18 +124,19 @@ def mix_sources(docs: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS,
     rounds = F.when(F.col("_shard_size") > 0, F.floor(F.col("_words") / F.col("_shard_size"))).otherwise(0)
     rest = F.col("_words") - rounds * F.col("_shard_size")
     taken = rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("_before")))
-    return mixed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return mixed.select("doc_id", "_unnamed", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
     """``docs`` as the mix takes them: each document as often as its taken words fill it, rounded.
 
     A document taken in part counts from half its words on. Documents that the
-    mix does not take are left out, all columns stay.
+    mix does not take are left out, all columns stay. Rows without ``doc_id``
+    are told apart by their texts.
     """
-    taken = mix_sources(docs, seed).where("taken > 0").groupBy("doc_id").agg(
+    taken = _taken_words(docs, seed).where("taken > 0").groupBy("doc_id", "_unnamed").agg(
         F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_times")).where("_times > 0").select(
-        F.col("doc_id").alias("_taken"), "_times")
-    joined = docs.join(taken, docs["doc_id"] == F.col("_taken"))
+        F.col("doc_id").alias("_taken"), "_unnamed", "_times")
+    joined = docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_taken")) & unnamed(docs).eqNullSafe(F.col("_unnamed")))
     return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(
         *[docs[c] for c in docs.columns])

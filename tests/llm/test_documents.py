@@ -184,6 +184,12 @@ def test_mix_meets_targets(spark, rows):
     assert sorted(map(str, again)) == sorted(str(r) for r in source_mixing.mix_sources(docs, shard_docs=7).collect())
 
 
+def test_mix_takes_documents_without_id(spark):
+    docs = [(None if i % 2 else i, f"text {i} " + "word " * 20, "en", "s") for i in range(40)]
+    got = Counter(r.text for r in source_mixing.mixed_documents(table(spark, docs)).collect())
+    assert got == {text: 1 for _, text, *_ in docs}
+
+
 def test_seats_go_to_highest_quotients(spark):
     claims = {"a": 53, "b": 24, "c": 23, "d": 1, "e": 0}
     for seats in (1, 7, 10, 101):
