@@ -32,6 +32,7 @@ class Text:
 
     raw: bytes
     words: list[bytes]
+    word_chars: int = 0
     n_symbols: int = 0
     n_dup_lines: int = 0
     n_repeat_words: int = 0
@@ -43,7 +44,7 @@ RULES: dict[str, Callable[[Text], bool]] = {
     "repeated lines": lambda t: t.n_dup_lines > 0.5 * (t.raw.count(b"\n") + 1),
     "shouting": lambda t: 2 * sum(map(bytes.isupper, t.words)) > len(t.words),
     "exclamations": lambda t: 3 * (t.raw.count(b"!") + t.raw.count(b"?")) > len(t.words),
-    "word length": lambda t: not 2 <= (len(t.raw) - len(t.words)) / max(1, len(t.words)) <= 20,
+    "word length": lambda t: not 2 <= t.word_chars / max(1, len(t.words)) <= 20,
     "few letters": lambda t: 2 * len(re.findall(rb"[A-Za-z\x80-\xff]", t.raw)) < len(t.raw),
     "stuttering": lambda t: 5 * sum(map(bytes.__eq__, t.words, t.words[1:])) > len(t.words),
     "ellipses": lambda t: 3 * sum(line.rstrip().endswith(b"...") for line in t.raw.split(b"\n")) > t.raw.count(b"\n") + 1,
@@ -72,7 +73,8 @@ def duplicate_lines(raw: bytes) -> int:
 def read(text: str | None, hashes: WordHashes) -> Text:
     raw = (text or "").encode("utf-8", "surrogatepass")
     words = raw.split()
-    return Text(raw, words, len(raw.translate(None, _NOT_SYMBOLS)), duplicate_lines(raw), repeat_words(hashes.of(words)))
+    chars = len(text or "") - sum(map((text or "").count, " \t\n\x0b\x0c\r"))
+    return Text(raw, words, chars, len(raw.translate(None, _NOT_SYMBOLS)), duplicate_lines(raw), repeat_words(hashes.of(words)))
 
 
 def base_failed(text: Text) -> bool:
@@ -131,8 +133,7 @@ def check_quality(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
             for text in part.column("text").to_pylist():
                 t = read(text, hashes)
                 failed = base_failed(t)
-                chars = len(text or "") - sum(map((text or "").count, " \t\n\x0b\x0c\r"))
-                rows.append((len(t.words), chars, t.n_symbols, t.n_dup_lines, t.n_repeat_words, failed,
+                rows.append((len(t.words), t.word_chars, t.n_symbols, t.n_dup_lines, t.n_repeat_words, failed,
                              not failed and not any(rule(t) for rule in rules)))
             columns = list(zip(*rows))
             yield pa.record_batch([part.column("doc_id"), *[pa.array(c, pa.int64()) for c in columns[:5]],

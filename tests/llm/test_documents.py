@@ -218,6 +218,15 @@ def test_quality_rules_statistics(spark, rows):
     assert sum(r.kept for r in got) > 20
 
 
+def test_word_length_counts_characters(spark):
+    # Made-up words of nine Tamil letters, three bytes each.
+    text = " ".join("".join(chr(0x0B95 + [0, 4, 5, 10, 15][(i * j + j) % 5]) for j in range(1, 8)) + chr(0x0BAE + i % 12) +
+                    chr(0x0BAE + i // 12) for i in range(80))
+    long = " ".join(f"{'abcdefghijklmnopqrst'}{i:02}" for i in range(80))
+    got = quality_rules.check_quality(spark.createDataFrame([(1, text), (2, long)], "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.word_chars / r.n_words, r.kept) for r in got} == {1: (9, True), 2: (22, False)}
+
+
 def test_cascade_order_never_changes_verdicts(spark, monkeypatch):
     plain = " ".join(f"word{i}" for i in range(80))
     docs = spark.createDataFrame(enumerate([plain, plain.upper(), plain.replace(" ", " #$ "), "! ".join(plain.split()), None, ""]),
