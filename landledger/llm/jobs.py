@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landledger.llm import (languages, line_templates, near_duplicates, nearest_vectors, pieces, quality_classifier,
-                            quality_rules, source_mixing, token_counts, token_files)
+from landledger.llm import (conversation_trie, grouped_join, languages, line_templates, near_duplicates, nearest_vectors,
+                            pieces, quality_classifier, quality_rules, source_mixing, token_alignment, token_counts,
+                            token_files)
 from landledger.workspace import run_dir, table
 
 
@@ -63,3 +65,23 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest other embeddings of every embedding whose id is divisible by 20."""
     return nearest_vectors.nearest_vectors(table(spark, base, "embeddings"))
+
+
+def similar_document_groups(spark: SparkSession, base: str) -> DataFrame:
+    """The component of documents that share 90% of their three-word shingles, for each document."""
+    return grouped_join.similar_documents(table(spark, base, "documents"))
+
+
+def shared_conversation_prefixes(spark: SparkSession, base: str, block: int = 20, heads: int = 4) -> DataFrame:
+    """The prefix trie of all conversations, each begun anew like the first one of its block of ``block`` ids.
+
+    A checksum of the id decides how many turns it takes over, fewer than ``heads``.
+    """
+    conv = F.col("conv_id")
+    return conversation_trie.prefix_trie(table(spark, base, "conversations"), conv - conv % block,
+                                         F.crc32(conv.cast("string").cast("binary")) % heads)
+
+
+def aligned_tokenizers(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in each document."""
+    return token_alignment.align_tokenizers(table(spark, base, "documents"))
