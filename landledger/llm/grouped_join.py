@@ -59,8 +59,8 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, total = WordHashes(), np.zeros(1 << COUNT_BITS, np.int64)
         for part in slices(batches):
-            for text in part.column("text").to_pylist():
-                total += np.bincount(_buckets(shingles(text, hashes, size)), minlength=len(total)) if text else 0
+            found = [shingles(text, hashes, size) for text in part.column("text").to_pylist()]
+            total += np.bincount(_buckets(np.concatenate(found)), minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used.astype(np.int32)), pa.array(total[used])], ["bucket", "n"])
 
@@ -114,13 +114,13 @@ def _common_enough(most_common: Column, sizes: Column, percent: int) -> Column:
 
 
 def plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The ``(low, high)`` pairs of classes whose sizes and sketches allow the similarity."""
+    """The ``(low, high, apart)`` pairs of classes whose sizes and sketches allow the similarity."""
     side = lambda name, n, bits: classes.select(F.col("doc_id").alias(name), F.col("n").alias(n), F.col("sketch").alias(bits))
     both = pairs.join(side("low", "_n", "_a"), "low").join(side("high", "_m", "_b"), "high")
     apart = sum((F.bit_count(F.col("_a")[i].bitwiseXOR(F.col("_b")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
     sizes = F.col("_n") + F.col("_m")
     return both.where(_common_enough(F.least("_n", "_m"), sizes, percent) & (apart * (100 + percent) <= sizes * (100 - percent))).select(
-        "low", "high")
+        "low", "high", apart.alias("apart"))
 
 
 def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -211,9 +211,12 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
         "group_id", "n", "shingle", (F.col("n") - F.col("place")).alias("left"))
     shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
     postings = checkpointed(rows.join(shared, "shingle"))
-    near = verified(plausible(neighbour_pairs(postings, members), classes, percent), docs, size, percent)
+    # One pair for each class joins most of a crowd; the exact join finds whatever that leaves open.
+    nearest = plausible(neighbour_pairs(postings, members), classes, percent).groupBy("high").agg(
+        F.min_by("low", F.struct("apart", "low")).alias("low"))
+    near = verified(nearest.select("low", "high"), docs, size, percent)
     rest = remaining_pairs(postings, members, connected_components(near), percent)
-    links = near.unionAll(verified(plausible(rest, classes, percent), docs, size, percent))
+    links = near.unionAll(verified(plausible(rest, classes, percent).select("low", "high"), docs, size, percent))
     named = classes.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
         "set_print", F.coalesce("component", "doc_id").alias("component_id"))
     return every.join(named, "set_print", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(

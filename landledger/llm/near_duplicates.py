@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landledger.llm.components import connected_components
-from landledger.llm.words import WordHashes, shingle_set, slices
+from landledger.llm.words import WordHashes, shingle_set, slices, unused
 from landledger.workspace import broadcast_if_small, checkpointed, ship_code
 
 HASHES = 64
@@ -211,6 +211,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """``docs`` with one document of each near-duplicate component, all columns kept."""
-    dropped = near_duplicates(docs, percent).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    """``docs`` with one document of each near-duplicate component, all columns kept.
+
+    Null, empty and blank texts are like no other and stay, as do rows without
+    ``doc_id``. Rows that repeat the kept document stay too. An empty table
+    gives an empty result.
+    """
+    key = unused(docs, "dropped_doc")
+    dropped = near_duplicates(docs, percent).where(~F.col("kept")).select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(dropped, docs["doc_id"] == F.col(key), "left_anti")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landledger.llm.words import slices
+from landledger.llm.words import slices, unused
 from landledger.workspace import checkpointed, ship_code
 
 FEATURES = ["length", "upper", "digits", "marks", "symbols", "bars", "shouts", "word_length", "variety", "runs",
@@ -145,6 +145,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FR
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose quality is rejected, all columns kept."""
-    rejected = score_quality(docs, labels).where("predicted = 0").select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(rejected, docs["doc_id"] == F.col("_rejected"), "left_anti")
+    """``docs`` without the rows whose quality is rejected, all columns kept.
+
+    Null and empty texts are judged like texts without words. Repeated rows
+    share one verdict, rows without ``doc_id`` stay, and an empty table gives an
+    empty result.
+    """
+    key = unused(docs, "rejected_doc")
+    rejected = score_quality(docs, labels).where("predicted = 0").select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(rejected, docs["doc_id"] == F.col(key), "left_anti")

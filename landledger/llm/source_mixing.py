@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landledger.llm.words import SPACES
+from landledger.llm.words import SPACES, unused
 from landledger.workspace import checkpointed
 
 BLOCK_WORDS = 16
@@ -134,9 +134,9 @@ def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
     mix does not take are left out, all columns stay. Rows without ``doc_id``
     are told apart by their texts.
     """
-    taken = _taken_words(docs, seed).where("taken > 0").groupBy("doc_id", "_unnamed").agg(
-        F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_times")).where("_times > 0").select(
-        F.col("doc_id").alias("_taken"), "_unnamed", "_times")
-    joined = docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_taken")) & unnamed(docs).eqNullSafe(F.col("_unnamed")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(
-        *[docs[c] for c in docs.columns])
+    doc, text, times, copy = (unused(docs, name) for name in ("taken_doc", "taken_text", "times", "copy"))
+    taken = _taken_words(docs.select("doc_id", "text", "source"), seed).where("taken > 0").groupBy("doc_id", "_unnamed").agg(
+        F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias(times)).where(F.col(times) > 0).select(
+        F.col("doc_id").alias(doc), F.col("_unnamed").alias(text), times)
+    joined = docs.join(taken, docs["doc_id"].eqNullSafe(F.col(doc)) & unnamed(docs).eqNullSafe(F.col(text)))
+    return joined.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*[docs[c] for c in docs.columns])

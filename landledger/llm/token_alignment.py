@@ -20,10 +20,9 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from landledger.llm.token_counts import SPACE, model_bytes
-from landledger.llm.token_files import byte_letters, tokenizer_text
+from landledger.llm.token_files import WordIds, byte_letters, tokenizer_text
 from landledger.llm.words import slices
 from landledger.workspace import BROADCAST_MAX_ROWS, broadcast_if_small, run_dir, ship_code
 
@@ -68,12 +67,11 @@ class Aligner:
     """Aligned words of a byte-level and a SentencePiece tokenizer, remembered up to ``limit`` words."""
 
     def __init__(self, tokenizer: str, model: bytes, limit: int = 300_000):
-        self.a = Tokenizer.from_str(tokenizer)
-        self.a.encode_special_tokens = True
+        self.a = WordIds(tokenizer, plain=True)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         letters = {letter: byte for byte, letter in byte_letters().items()}
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for entry, i in self.a.get_vocab().items():
+        self.a_bytes = [b""] * self.a.library.get_vocab_size()
+        for entry, i in self.a.library.get_vocab().items():
             self.a_bytes[i] = bytes(letters[c] for c in entry) if letters.keys() >= set(entry) else entry.encode()
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
@@ -87,13 +85,14 @@ class Aligner:
         if len(self.groups) > self.limit:
             for known in (self.groups, self.links, self.n_a):
                 known.clear()
-        new = list(words.difference(self.groups))
+        # Words with spaces of their own come last, so that few are encoded one by one.
+        new = sorted(words.difference(self.groups), key=lambda w: " " in w or not w)
         width = self.b.vocab_size()
         for start in range(0, len(new), 4096):
             part = new[start:start + 4096]
-            encoded = self.a.encode_batch([" " + w for w in part], add_special_tokens=False)
-            for word, found, b in zip(part, encoded, self.b.encode(part, num_threads=1)):
-                a = found.ids
+            ids = self.a.after_space(part)
+            for word, b in zip(part, self.b.encode(part, num_threads=1)):
+                a = np.frombuffer(ids[word], "<u4").tolist()
                 raw = (" " + word).encode("utf-8", "surrogatepass")
                 same = b"".join(map(self.a_bytes.__getitem__, a)) == raw == b"".join(map(self.b_bytes.__getitem__, b))
                 self.groups[word], links = align(a, b, self.a_sizes, self.b_sizes) if same else (None, [])

@@ -13,7 +13,7 @@ import re
 import string
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -58,36 +58,60 @@ class WordIds(dict):
     Such a tokenizer cuts a text before each space that precedes a visible
     character, whatever stands before it, so equal words have equal ids.
     ``limit`` words are remembered: those met first, which the frequent ones
-    are among.
+    are among. With ``plain``, special strings are ordinary text.
     """
 
-    def __init__(self, tokenizer: str, limit: int = 300_000):
+    def __init__(self, tokenizer: str, limit: int = 600_000, plain: bool = False):
         super().__init__()
         self.library = Tokenizer.from_str(tokenizer)
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.library.encode_special_tokens = plain
+        self.special = [] if plain else [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.letters = byte_letters()
+        vocabulary = self.library.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for entry, i in vocabulary.items() if entry.startswith(self.letters[32])]] = True
         self.limit = limit
 
     def merged(self, part: str) -> bytes:
-        """Ids of one pre-token."""
-        written = part.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters)
-        return array("I", [t.id for t in self.library.model.tokenize(written)]).tobytes()
+        """Ids of one pre-token, written in the letters of the vocabulary."""
+        return array("I", [t.id for t in self.library.model.tokenize(part)]).tobytes()
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Letters, and letters with marks behind them, go straight to the merges; other words through the whole library."""
-        rest = []
+    def after_space(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word with a space before it.
+
+        Letters, and letters with marks behind them, go straight to the merges.
+        Other words go through the whole library, many at a time if they hold no spaces.
+        """
+        out, rest, marks = {}, [], {}
         for word in words:
             letters = word.rstrip(MARKS)
-            if letters.isalpha():
-                ids = self.get(letters) or self.merged(" " + letters)
-                self[word] = ids + self.merged(word[len(letters):]) if letters != word else ids
-            else:
+            if not letters.isalpha():
                 rest.append(word)
-        self.update(zip(rest, self.ids([" " + w for w in rest])))
+                continue
+            written = letters if letters.isascii() else letters.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters)
+            ids = self.merged(self.letters[32] + written)
+            if letters != word:
+                end = word[len(letters):]
+                if end not in marks:
+                    marks[end] = self.merged(end)
+                ids += marks[end]
+            out[word] = ids
+        for start in range(0, len(rest), 8192):
+            part = rest[start:start + 8192]
+            text = " " + " ".join(part)
+            if "" not in part and text.count(" ") == len(part) and not RUN.search(text):
+                found = np.frombuffer(next(self.ids([text])), "<u4")
+                first = np.flatnonzero(self.opens[found])
+                if len(first) == len(part):
+                    raw, ends = found.tobytes(), [*(4 * first[1:]).tolist(), 4 * len(found)]
+                    out.update(zip(part, (raw[a:b] for a, b in zip([0, *ends], ends))))
+                    continue
+            out.update(zip(part, self.ids([" " + w for w in part])))
+        return out
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), 4096):
-            for found in self.library.encode_batch(texts[start:start + 4096], add_special_tokens=False):
+            for found in self.library.encode_batch_fast(texts[start:start + 4096], add_special_tokens=False):
                 yield np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -97,8 +121,8 @@ class WordIds(dict):
             # Runs of white space belong together, and special strings are one id: such texts go whole.
             if RUN.search(text) or any(s in text for s in self.special):
                 cut[i] = [text]
-        new = set(chain.from_iterable(found[1:] for found in cut)).difference(self)
-        self.learn(new)
+        new = list(set(chain.from_iterable(found[1:] for found in cut)).difference(self))
+        self.update(self.after_space(new))
         out = [first + b"".join(map(self.__getitem__, found[1:]))
                for first, found in zip(self.ids([found[0] for found in cut]), cut)]
         if len(self) > self.limit:
@@ -110,12 +134,14 @@ class WordIds(dict):
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """``(doc_id, ids)``: ids of each whole text and ``end_id``, as little-endian 16-bit integers (32 for large vocabularies)."""
     ship_code()
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    # A worker keeps the value for all its tasks, and with it the words that it has learned.
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
     kind = id_type(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        known = WordIds(shared.value)
+        known = shared.value.get("words") or WordIds(shared.value["tokenizer"])
+        shared.value["words"] = known
         end = np.array([end_id], kind).tobytes()
         for part in slices(batches, max_bytes=2 << 20):
             found = known.encode([t or "" for t in part.column("text").to_pylist()])

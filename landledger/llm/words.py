@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 # The same words as a regular expression, for native expressions.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -39,6 +40,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: i
             yield batch.slice(start, end - start)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to ``limit`` words."""
 
