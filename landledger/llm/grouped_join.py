@@ -113,14 +113,19 @@ def _common_enough(most_common: Column, sizes: Column, percent: int) -> Column:
     return most_common * (100 + percent) >= sizes * percent
 
 
+def _close_enough(a: Column, b: Column, sizes: Column, percent: int) -> tuple[Column, Column]:
+    """In how many bits two sketches differ, and whether so many differing shingles allow the similarity."""
+    apart = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return apart, apart * (100 + percent) <= sizes * (100 - percent)
+
+
 def plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The ``(low, high, apart)`` pairs of classes whose sizes and sketches allow the similarity."""
+    """The pairs ``(doc_id, other)`` of classes whose sizes and sketches allow the similarity, and how far ``apart`` they are."""
     side = lambda name, n, bits: classes.select(F.col("doc_id").alias(name), F.col("n").alias(n), F.col("sketch").alias(bits))
-    both = pairs.join(side("low", "_n", "_a"), "low").join(side("high", "_m", "_b"), "high")
-    apart = sum((F.bit_count(F.col("_a")[i].bitwiseXOR(F.col("_b")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    both = pairs.join(side("doc_id", "_n", "_a"), "doc_id").join(side("other", "_m", "_b"), "other")
     sizes = F.col("_n") + F.col("_m")
-    return both.where(_common_enough(F.least("_n", "_m"), sizes, percent) & (apart * (100 + percent) <= sizes * (100 - percent))).select(
-        "low", "high", apart.alias("apart"))
+    apart, close = _close_enough(F.col("_a"), F.col("_b"), sizes, percent)
+    return both.where(_common_enough(F.least("_n", "_m"), sizes, percent) & close).select(*pairs.columns, apart.alias("apart"))
 
 
 def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -137,6 +142,8 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
 
     sets = checkpointed(docs.join(broadcast_if_small(named), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
         run, "doc_id long, found array<long>"))
+    # While the sets are few enough to broadcast, none is shuffled along with each of its pairs.
+    sets = broadcast_if_small(sets)
     both = pairs.join(sets.select(F.col("doc_id").alias("low"), F.col("found").alias("a")), "low").join(
         sets.select(F.col("doc_id").alias("high"), F.col("found").alias("b")), "high")
     common = F.size(F.array_intersect("a", "b"))
@@ -148,44 +155,55 @@ def _ordered(a: Column | str, b: Column | str) -> list[Column]:
 
 
 def neighbour_pairs(postings: DataFrame, members: DataFrame) -> DataFrame:
-    """A few pairs for each group: with the next one in size at each prefix shingle, and of its members with its first."""
-    near = Window.partitionBy("shingle", F.pmod(F.xxhash64("group_id"), F.floor(F.col("groups") / SPREAD_ROWS) + 1)).orderBy(
-        "n", "group_id")
-    beside = postings.select("group_id", F.lead("group_id").over(near).alias("next")).where("next is not null")
-    inside = members.where("doc_id != group_id").select("group_id", F.col("doc_id").alias("next"))
-    return beside.unionAll(inside).select(*_ordered("group_id", "next")).distinct()
+    """``(doc_id, other, central)``: a few pairs for each group, and one for each member with the first of its group.
+
+    At each prefix shingle, a group meets the next one in size and the central
+    one: the group in which fewest rarer shingles come before. In a crowd of
+    altered copies that is the original, or the copy closest to it.
+    """
+    salt = F.pmod(F.xxhash64("group_id"), F.floor(F.col("groups") / SPREAD_ROWS) + 1)
+    near = Window.partitionBy("shingle", salt).orderBy("n", "group_id")
+    beside = postings.select(F.col("group_id").alias("doc_id"), F.lead("group_id").over(near).alias("other"), F.lit(False).alias("central"))
+    centres = postings.groupBy("shingle").agg(F.min_by("group_id", F.struct(F.col("n") - F.col("left"), "group_id")).alias("other"))
+    around = postings.join(centres, "shingle").select(F.col("group_id").alias("doc_id"), "other", F.lit(True).alias("central"))
+    inside = members.select("doc_id", F.col("group_id").alias("other"), F.lit(False).alias("central"))
+    return beside.unionAll(around).unionAll(inside).where("doc_id != other").distinct()
 
 
-def remaining_pairs(postings: DataFrame, members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def remaining_pairs(postings: DataFrame, members: DataFrame, classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """All pairs of classes in different components whose groups share a prefix shingle and may be similar.
 
     For each shingle, groups that lie wholly in its most frequent component
-    are joined with others only.
+    are joined with others only. Sketches rule out pairs inside the join.
     """
-    placed = members.join(components, F.col("doc_id") == F.col("node"), "left").select(
-        "group_id", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    placed = checkpointed(placed)
+    placed = checkpointed(members.join(components, F.col("doc_id") == F.col("node"), "left").select(
+        "group_id", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     # A group whose members lie in several components has none of its own.
     groups = placed.groupBy("group_id").agg(F.min("component").alias("component"), F.max("component").alias("_most")).select(
         "group_id", F.when(F.col("component") == F.col("_most"), F.col("component")).alias("component"))
     rows = postings.join(groups, "group_id")
     mixed = F.max(F.col("component").isNull()) | (F.min("component") != F.max("component"))
     open_ones = rows.groupBy("shingle").agg(mixed.alias("_open")).where("_open").select("shingle")
-    rows = checkpointed(rows.join(open_ones, "shingle", "left_semi"))
+    # A group of several sets has no sketch of its own and is ruled out by its members only.
+    single = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("_sets")).where("_sets = 1").join(
+        classes.select(F.col("doc_id").alias("group_id"), "sketch"), "group_id").drop("_sets")
+    rows = checkpointed(rows.join(open_ones, "shingle", "left_semi").join(single, "group_id", "left"))
     main = rows.where("component is not null").groupBy("shingle", "component").count().groupBy("shingle").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"))
     keys = F.floor(F.col("groups") / SPREAD_ROWS) + 1  # a frequent shingle is spread over several keys
     every = rows.withColumn("key", F.pmod(F.xxhash64("group_id"), keys)).alias("x")
     others = rows.join(main, "shingle", "left").where("main is null or component is null or component != main").withColumn(
         "key", F.explode(F.sequence(F.lit(0), keys - 1))).alias("y")
+    sizes = F.col("x.n") + F.col("y.n")
+    _, close = _close_enough(F.col("x.sketch"), F.col("y.sketch"), sizes, percent)
     pairs = every.join(others, ["shingle", "key"]).where(
         (F.col("x.group_id") != F.col("y.group_id")) & ~F.coalesce(F.col("x.component") == F.col("y.component"), F.lit(False)) &
-        _common_enough(F.least("x.left", "y.left"), F.col("x.n") + F.col("y.n"), percent)).select(
+        _common_enough(F.least("x.left", "y.left"), sizes, percent) & F.coalesce(close, F.lit(True))).select(
         *_ordered("x.group_id", "y.group_id")).distinct()
     split = groups.where("component is null").select(F.col("group_id").alias("low"), F.col("group_id").alias("high"))
     side = lambda group, name: placed.select(F.col("group_id").alias(group), F.col("doc_id").alias(name), F.col("component").alias(f"{name}_in"))
-    return pairs.unionAll(split).join(side("low", "a"), "low").join(side("high", "b"), "high").where("a_in != b_in").select(
-        *_ordered("a", "b")).distinct()
+    met = pairs.unionAll(split).join(side("low", "doc_id"), "low").join(side("high", "other"), "high").where("doc_id_in != other_in")
+    return plausible(met.select("doc_id", "other"), classes, percent).select(*_ordered("doc_id", "other")).distinct()
 
 
 def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -211,12 +229,12 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
         "group_id", "n", "shingle", (F.col("n") - F.col("place")).alias("left"))
     shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
     postings = checkpointed(rows.join(shared, "shingle"))
-    # One pair for each class joins most of a crowd; the exact join finds whatever that leaves open.
-    nearest = plausible(neighbour_pairs(postings, members), classes, percent).groupBy("high").agg(
-        F.min_by("low", F.struct("apart", "low")).alias("low"))
-    near = verified(nearest.select("low", "high"), docs, size, percent)
-    rest = remaining_pairs(postings, members, connected_components(near), percent)
-    links = near.unionAll(verified(plausible(rest, classes, percent).select("low", "high"), docs, size, percent))
+    # Two pairs for each class join most of a crowd; the exact join finds whatever that leaves open.
+    nearest = plausible(neighbour_pairs(postings, members), classes, percent).groupBy("doc_id", "central").agg(
+        F.min_by("other", F.struct("apart", "other")).alias("other"))
+    near = verified(nearest.select(*_ordered("doc_id", "other")).distinct(), docs, size, percent)
+    rest = remaining_pairs(postings, members, classes, connected_components(near), percent)
+    links = near.unionAll(verified(rest, docs, size, percent))
     named = classes.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
         "set_print", F.coalesce("component", "doc_id").alias("component_id"))
     return every.join(named, "set_print", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(

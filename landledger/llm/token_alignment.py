@@ -81,10 +81,8 @@ class Aligner:
         self.n_a: dict[str, int] = {}
         self.limit = limit
 
-    def learn(self, words: set[str]) -> None:
-        if len(self.groups) > self.limit:
-            for known in (self.groups, self.links, self.n_a):
-                known.clear()
+    def learn(self, words: set[str]) -> list[str]:
+        """Align the words that are not known yet and return them."""
         # Words with spaces of their own come last, so that few are encoded one by one.
         new = sorted(words.difference(self.groups), key=lambda w: " " in w or not w)
         width = self.b.vocab_size()
@@ -98,11 +96,12 @@ class Aligner:
                 self.groups[word], links = align(a, b, self.a_sizes, self.b_sizes) if same else (None, [])
                 self.links[word] = np.array([x * width + y for x, y in links], np.int64).tobytes()
                 self.n_a[word] = len(a)
+        return new
 
     def measure(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, str, np.ndarray, np.ndarray]]:
         """For each text: tokens of both, groups, links, the hash of the groups, and the different links with their counts."""
         cut = [cut_words(t) if t else [] for t in texts]
-        self.learn(set(chain.from_iterable(cut)))
+        new = self.learn(set(chain.from_iterable(cut)))
         for words in cut:
             groups = list(map(self.groups.__getitem__, words))
             if not words or None in groups:
@@ -115,6 +114,9 @@ class Aligner:
             n_b = len(links) - n_a + n_groups
             yield n_a, n_b, n_groups, len(links), hashlib.sha256(written.encode()).hexdigest(), *np.unique(
                 links, return_counts=True)
+        if len(self.groups) > self.limit:  # the words met first stay, which the frequent ones are among
+            for word in new:
+                del self.groups[word], self.links[word], self.n_a[word]
 
 
 def _text_key(text: Column) -> Column:
@@ -124,12 +126,13 @@ def _text_key(text: Column) -> Column:
 def align_texts(texts: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
     """``(text_key, copies, n_a, n_b, n_groups, n_links, groups_sha256, links)`` of each row of ``texts(text, copies)``."""
     ship_code()
-    shared = texts.sparkSession.sparkContext.broadcast((tokenizer, model))
+    # A worker keeps the value for all its tasks, and with it the words that it has aligned.
+    shared = texts.sparkSession.sparkContext.broadcast({"files": (tokenizer, model)})
     names = ["text_key", "copies", *MEASURES[:4], "groups_sha256", "links"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        aligner = Aligner(*shared.value)
+        aligner = shared.value["aligner"] = shared.value.get("aligner") or Aligner(*shared.value["files"])
         for part in slices(batches, max_bytes=2 << 20):
             *sizes, hashes, ids, counts = zip(*aligner.measure(part.column("text").to_pylist()))
             links = pa.StructArray.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(counts))], ["pair", "n"])
