@@ -18,6 +18,7 @@ from landledger.plans import inputs as I
 from landledger.plans.inputs import load
 from landledger.schemas import TYPED_RECORD_FIELDS
 from landledger.sources import codes, feeds as FD
+from landledger.sources.searches import write_search_files
 from landledger.workspace import broadcast_if_small, checkpointed, run_dir
 
 NO_DATE = datetime.date(1900, 1, 1)
@@ -179,7 +180,7 @@ def split_large_searches(spark: SparkSession, base: str, page_size: int = 30, ma
     documents = raw.join(out, "search_id").withColumn("date_range", ends).withColumn(
         "search_id", F.concat("search_id", F.lit("-"), F.col("part").cast("string")))
     target = target or run_dir(spark, "split_large_searches") + "/searches"
-    documents.select(*load(spark, base, "searches").columns).write.json(target)
+    write_search_files(documents, target)
     return out
 
 

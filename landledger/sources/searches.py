@@ -36,6 +36,14 @@ def read_search_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_search_files(searches: DataFrame, path: str) -> None:
+    """Write each row of a searches table as a search document of its own, for :func:`read_search_files`."""
+    searches.select(
+        "search_id", F.col("date_range").alias("date"), "district", "use", "supply", "idnumber", "location", "area",
+        F.col("sort_by_date").alias("SortByDate"), F.col("sort_by_time").alias("SortByTime"),
+    ).write.partitionBy("search_id").json(path)
+
+
 def present(c) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return c.isNotNull() & (c != "")

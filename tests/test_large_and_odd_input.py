@@ -2,6 +2,7 @@
 
 import datetime
 from collections import defaultdict
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from landledger.functions import html as H
 from landledger.operators import extract, matching, ranking
 from landledger.plans import crawl, streams, supply
-from landledger.sources import feeds
+from landledger.sources import feeds, searches
 from landledger.streaming import ingest
 
 
@@ -127,8 +128,19 @@ def test_export_reads_back_as_cleaned(spark, data_dir, scratch):
     assert sorted(map(str, a.to_dict("records"))) == sorted(map(str, b.to_dict("records")))
 
 
-def test_split_searches_fit_and_cover(spark, data_dir):
-    parts = supply.split_large_searches(spark, str(data_dir / "sf0.1"), page_size=1, max_pages=5).toPandas()
+def test_split_searches_fit_and_cover(spark, data_dir, scratch):
+    base, target = str(data_dir / "sf0.1"), str(scratch / "searches")
+    parts = supply.split_large_searches(spark, base, page_size=1, max_pages=5, target=target).toPandas()
+    # The parts load as saved searches, with their dates and the conditions of the search they come from.
+    conditions = ["district", "use", "supply", "idnumber", "location", "area_op", "area_value", "sort"]
+    whole = {r.search_id: r for r in searches.read_searches(spark.read.parquet(f"{base}/searches.parquet")).collect()}
+    loaded = {unquote(r.search_id).split("search_id=")[1].split("/")[0]: r
+              for r in searches.read_searches(searches.read_search_files(spark, target)).collect()}
+    assert len(loaded) == len(parts)
+    for p in parts.astype(object).where(parts.notna(), None).itertuples():
+        found = loaded[f"{p.search_id}-{p.part}"]
+        assert (found.date_from, found.date_to) == (p.date_from, p.date_to)
+        assert all(found[c] == whole[p.search_id][c] for c in conditions)
     assert (parts.part > 1).any()
     for _, p in parts.sort_values(["search_id", "part"]).groupby("search_id"):
         assert list(p.part) == list(range(1, len(p) + 1))
