@@ -129,25 +129,30 @@ def plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 
 def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``(low, high)`` pairs that hold on the full sets; only the texts they name are read again."""
+    """The ``(low, high)`` pairs that hold on the full sets.
+
+    Only the texts they name are read again. Texts travel with the pairs, since
+    they are smaller than their sets.
+    """
     pairs = checkpointed(pairs)
     named = checkpointed(pairs.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct())
+    texts = docs.join(broadcast_if_small(named), "doc_id", "left_semi")
+    both = pairs.join(texts.select(F.col("doc_id").alias("low"), F.col("text").alias("a")), "low").join(
+        texts.select(F.col("doc_id").alias("high"), F.col("text").alias("b")), "high")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for part in slices(batches):
-            found = [shingles(text, hashes, size).view(np.int64) for text in part.column("text").to_pylist()]
-            ends = pa.array(np.cumsum([0, *map(len, found)]).astype(np.int32))
-            yield pa.record_batch([part.column("doc_id"), pa.ListArray.from_arrays(ends, np.concatenate(found))], ["doc_id", "found"])
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, known, held = WordHashes(), None, None
+        for part in slices(slices(batches, "a"), "b"):
+            keep = []
+            for a, b in zip(part.column("a").to_pylist(), part.column("b").to_pylist()):
+                if b != known:  # pairs of one document often follow one another
+                    known, held = b, shingles(b, hashes, size)
+                own = shingles(a, hashes, size)
+                common = len(np.intersect1d(own, held, assume_unique=True))
+                keep.append(common * (100 + percent) >= (len(own) + len(held)) * percent)
+            yield part.select(["low", "high"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = checkpointed(docs.join(broadcast_if_small(named), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
-        run, "doc_id long, found array<long>"))
-    # While the sets are few enough to broadcast, none is shuffled along with each of its pairs.
-    sets = broadcast_if_small(sets)
-    both = pairs.join(sets.select(F.col("doc_id").alias("low"), F.col("found").alias("a")), "low").join(
-        sets.select(F.col("doc_id").alias("high"), F.col("found").alias("b")), "high")
-    common = F.size(F.array_intersect("a", "b"))
-    return checkpointed(both.where(_common_enough(common, F.size("a") + F.size("b"), percent)).select("low", "high"))
+    return checkpointed(both.mapInArrow(compare, "low long, high long"))
 
 
 def _ordered(a: Column | str, b: Column | str) -> list[Column]:
@@ -227,8 +232,8 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     heads = classes.join(members.where("doc_id = group_id").select("group_id"), F.col("doc_id") == F.col("group_id"))
     rows = heads.select("group_id", "n", F.posexplode("prefix").alias("place", "shingle")).select(
         "group_id", "n", "shingle", (F.col("n") - F.col("place")).alias("left"))
-    shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    postings = checkpointed(rows.join(shared, "shingle"))
+    shared = checkpointed(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1"))
+    postings = checkpointed(rows.join(broadcast_if_small(shared), "shingle"))
     # Two pairs for each class join most of a crowd; the exact join finds whatever that leaves open.
     nearest = plausible(neighbour_pairs(postings, members), classes, percent).groupBy("doc_id", "central").agg(
         F.min_by("other", F.struct("apart", "other")).alias("other"))
