@@ -32,6 +32,7 @@ PERCENT = 90
 COUNT_BITS = 18
 SKETCH_WORDS = 8
 SPREAD_ROWS = 4_096
+KEPT_SHINGLES = 2_000_000
 
 
 def shingles(text: str | None, hashes: WordHashes, size: int) -> np.ndarray:
@@ -141,15 +142,19 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
         texts.select(F.col("doc_id").alias("high"), F.col("text").alias("b")), "high")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, known, held = WordHashes(), None, None
+        hashes, known, held = WordHashes(), {}, 0
         for part in slices(slices(batches, "a"), "b"):
             keep = []
-            for a, b in zip(part.column("a").to_pylist(), part.column("b").to_pylist()):
-                if b != known:  # pairs of one document often follow one another
-                    known, held = b, shingles(b, hashes, size)
-                own = shingles(a, hashes, size)
-                common = len(np.intersect1d(own, held, assume_unique=True))
-                keep.append(common * (100 + percent) >= (len(own) + len(held)) * percent)
+            for pair in zip(part.column("a").to_pylist(), part.column("b").to_pylist()):
+                if held > KEPT_SHINGLES:
+                    known, held = {}, 0
+                for text in pair:  # in a crowd, each text is in many pairs
+                    if text not in known:
+                        known[text] = shingles(text, hashes, size)
+                        held += len(known[text])
+                own, other = map(known.get, pair)
+                common = len(np.intersect1d(own, other, assume_unique=True))
+                keep.append(common * (100 + percent) >= (len(own) + len(other)) * percent)
             yield part.select(["low", "high"]).filter(pa.array(keep, pa.bool_()))
 
     return checkpointed(both.mapInArrow(compare, "low long, high long"))
