@@ -185,9 +185,8 @@ def deduplicate_lines(docs: DataFrame, least_docs: int = 2, least_tokens: int =
     # While the positions are few enough to broadcast, no text is shuffled.
     joined = docs.join(broadcast_if_small(dropped), docs["doc_id"] == F.col(key), "left")
     lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
     text = F.when(F.col(positions).isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+        F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(positions, i)), "\n"))
     columns = [text.alias(c) if c == "text" else docs[c] for c in docs.columns]
     if counts:
         columns += [F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
