@@ -24,6 +24,8 @@ from landledger.workspace import ship_code
 SYMBOLS = b"#*$%&|<>"
 _NOT_SYMBOLS = bytes(b for b in range(256) if b not in SYMBOLS)
 SAMPLE_DOCS = 2_000
+# Characters, three bytes each, of scripts written without spaces: Thai and Lao, Burmese, Khmer, kana and Chinese.
+SPACELESS = re.compile(rb"\xe0[\xb8-\xbb].|\xe1[\x80-\x82\x9e\x9f].|\xe3[\x81-\xbf].|[\xe4-\xe9]..", re.DOTALL)
 
 
 @dataclass
@@ -44,7 +46,8 @@ RULES: dict[str, Callable[[Text], bool]] = {
     "repeated lines": lambda t: t.n_dup_lines > 0.5 * (t.raw.count(b"\n") + 1),
     "shouting": lambda t: 2 * sum(map(bytes.isupper, t.words)) > len(t.words),
     "exclamations": lambda t: 3 * (t.raw.count(b"!") + t.raw.count(b"?")) > len(t.words),
-    "word length": lambda t: not 2 <= t.word_chars / max(1, len(t.words)) <= 20,
+    "word length": lambda t: t.word_chars < 2 * len(t.words) or not t.words or (
+        t.word_chars > 20 * len(t.words) and 6 * len(SPACELESS.findall(t.raw)) < len(t.raw)),
     "few letters": lambda t: 2 * len(re.findall(rb"[A-Za-z\x80-\xff]", t.raw)) < len(t.raw),
     "stuttering": lambda t: 5 * sum(map(bytes.__eq__, t.words, t.words[1:])) > len(t.words),
     "ellipses": lambda t: 3 * sum(line.rstrip().endswith(b"...") for line in t.raw.split(b"\n")) > t.raw.count(b"\n") + 1,

@@ -227,6 +227,14 @@ def test_word_length_counts_characters(spark):
     assert {r.doc_id: (r.word_chars / r.n_words, r.kept) for r in got} == {1: (9, True), 2: (22, False)}
 
 
+def test_scripts_without_spaces_have_no_long_words(spark):
+    # Made-up lines of Chinese characters, each one word by white space.
+    text = "\n".join("".join(chr(0x4E00 + (i * 37 + j * j) % 3000) for j in range(30)) + "。" for i in range(60))
+    latin = "\n".join(f"{'abcdefghijklmnopqrstuvwxyz'[i % 20:]}{'bcdfghjklmnpqrstvwxz' * 2}{i}" for i in range(60))
+    got = quality_rules.check_quality(spark.createDataFrame([(1, text), (2, latin)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept for r in got} == {1: True, 2: False}
+
+
 def test_cascade_order_never_changes_verdicts(spark, monkeypatch):
     plain = " ".join(f"word{i}" for i in range(80))
     docs = spark.createDataFrame(enumerate([plain, plain.upper(), plain.replace(" ", " #$ "), "! ".join(plain.split()), None, ""]),
