@@ -23,7 +23,7 @@ BITS = 64
 SUBSTRINGS = 8
 SAMPLE_VECTORS = 8_000
 INDEX_BLOCK = 16_384
-QUERY_BLOCK = 4_096
+QUERY_BLOCK = 16_384
 _DISTANCE = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)[None, :])
 
 
@@ -125,7 +125,8 @@ def nearest_vectors(vectors: DataFrame, k: int = 20, query_step: int = 20, sampl
 
     Queries are the rows whose ``vec_id`` is divisible by ``query_step``;
     candidates are all rows but the query's own. Null, zero and non-finite
-    vectors take no part, and rows that repeat a ``vec_id`` count once. The
+    vectors take no part, nor do vectors of another size than most have (of two
+    sizes as common, the larger). Rows that repeat a ``vec_id`` count once. The
     codes are learned on about ``sample`` vectors, every vector is indexed.
     Blocks of queries meet blocks of the index, and each pair of blocks returns
     ``k`` rows for a query at most.
@@ -134,10 +135,13 @@ def nearest_vectors(vectors: DataFrame, k: int = 20, query_step: int = 20, sampl
     spark = vectors.sparkSession
     good = checkpointed(usable(vectors).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
-    n, longest = good.agg(F.count(F.lit(1)), F.max(length)).first()
+    lengths = good.groupBy(F.size("embedding").alias("size")).agg(F.count(F.lit(1)).alias("n"), F.max(length).alias("longest"))
+    common = lengths.orderBy(F.desc("n"), F.desc("size")).first()
     schema = "query_id long, vec_id long, score double"
-    if not n:
+    if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    size, n, longest = common
+    good = good.where(F.size("embedding") == size)
     drawn = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").collect()
     codes = learn_codes(np.array([r[0] for r in drawn]), longest, k)
     learned = spark.sparkContext.broadcast((codes.longest, codes.mean, codes.rotation, codes.radius))

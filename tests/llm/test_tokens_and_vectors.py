@@ -110,7 +110,7 @@ def test_small_odd_vectors_are_ranked_exactly(spark):
     rng = np.random.default_rng(2)
     good = {i: rng.normal(size=6).astype("f4").astype(float).tolist() for i in range(15)} | {20: [1.0] * 6, 21: [1.0] * 6, 22: [1.0] * 6}
     odd = [(100, None, "x"), (101, [0.0] * 6, "x"), (102, [None] + [1.0] * 5, "x"), (103, [float("nan")] * 6, "x"),
-           (104, [float("inf")] * 6, "x"), (None, [1.0] * 6, "x"), (20, [1.0] * 6, "x")]
+           (104, [float("inf")] * 6, "x"), (None, [1.0] * 6, "x"), (20, [1.0] * 6, "x"), (105, [9.0] * 4, "x"), (120, [9.0] * 7, "x")]
     df = spark.createDataFrame([(i, v, "x") for i, v in good.items()] + odd, "vec_id long, embedding array<float>, score string")
     got = {}
     for r in sorted(nearest_vectors.nearest_vectors(df).collect(), key=lambda r: r["rank"]):
