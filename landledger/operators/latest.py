@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landledger.workspace import list_dirs
-
 
 def latest_by(df: DataFrame, keys: list[str], order: list[Column | str], count_as: str | None = None) -> DataFrame:
     """One row per ``keys`` (NULLs form their own group): the row greatest in ``order``.
@@ -38,22 +36,3 @@ def latest_feed_records(feed: DataFrame) -> DataFrame:
 def latest_records(records: DataFrame, time_col: str = "fetched_at", id_col: str = "fetch_id") -> DataFrame:
     """Detail records reduced to one per url: latest fetch, ties by the greater fetch id."""
     return latest_by(records, ["url"], [time_col, id_col])
-
-
-def upsert_latest(new: DataFrame, path: str, keys: list[str], order: list[Column | str]) -> DataFrame:
-    """Merge ``new`` into the keyed table at ``path``; per key the greatest ``order`` wins.
-
-    The table is kept as numbered versions ``path/v=<n>``; a merge writes
-    version n + 1 from version n and the new rows, so readers never see a
-    half-written table and a failed merge leaves the last version intact.
-    Re-applying the same rows gives the same table.
-    """
-    spark = new.sparkSession
-    versions = sorted(int(d[2:]) for d in list_dirs(spark, path) if d.startswith("v=") and d[2:].isdigit())
-    merged = new
-    if versions:
-        current = spark.read.parquet(f"{path}/v={versions[-1]}")
-        merged = current.unionByName(new.select(*current.columns))
-    nxt = (versions[-1] + 1) if versions else 1
-    latest_by(merged, keys, order).write.parquet(f"{path}/v={nxt}")
-    return spark.read.parquet(f"{path}/v={nxt}")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.functions.typing import empty_to_null
-from landledger.operators import clean, extract, filters, latest, ranking
+from landledger.operators import clean, extract, filters, keyed_table, latest, ranking
 from landledger.plans import inputs as I
 from landledger.plans.inputs import load
 from landledger.plans.pages import dedupe_listing_links
@@ -272,7 +272,7 @@ def ingest_detail_pages(spark: SparkSession, base: str, target: str | None = Non
         rejects = rejects.join(held, "fetch_id", "left_anti")
     rejects.write.mode("append").parquet(target + "/rejects")
     records = I.typed_records(parsed)
-    cur = latest.upsert_latest(records, target + "/records", ["url"], ["fetched_at", "fetch_id"])
+    cur = keyed_table.merge_latest(records, target + "/records", ["url"], ["fetched_at", "fetch_id"])
     P.append_to_archive(P.detail_page_table(pages), target + "/archive")
     parsed.select("fetch_id").write.mode("append").parquet(target + "/fetches")
     return cur.select("fetch_id", "fetched_at", *TYPED_RECORD_FIELDS)
@@ -309,5 +309,5 @@ def merge_feed_into_records(spark: SparkSession, base: str, target: str | None =
         F.lit(None).cast("string").alias("feed_file"), *TYPED_RECORD_FIELDS,
     )
     cands = feed.unionByName(pages).withColumn("_page_first", (F.col("origin") == "page").cast("int"))
-    merged = latest.upsert_latest(cands, target, ["url"], ["as_of", "_page_first", "feed_file"])
+    merged = keyed_table.merge_latest(cands, target, ["url"], ["as_of", "_page_first", "feed_file"])
     return merged.select("origin", "as_of", *TYPED_RECORD_FIELDS)

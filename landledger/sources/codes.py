@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landledger.workspace import broadcast_if_small
+
 
 def read_code_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """A name → code JSON object file as rows of the code table, in entry order.
@@ -28,7 +30,7 @@ def read_code_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
         "ordinal", "code", F.explode(F.sequence(F.lit(1), F.length("code") - 1)).alias("n")
     ).where("n >= 1").select("ordinal", F.expr("substring(code, 1, n)").alias("prefix"), "n")
     known = codes.select(F.col("code").alias("prefix")).distinct()
-    parents = prefixes.join(F.broadcast(known), "prefix").groupBy("ordinal").agg(
+    parents = prefixes.join(broadcast_if_small(known), "prefix").groupBy("ordinal").agg(
         F.max_by("prefix", "n").alias("parent_code")
     )
     return codes.join(parents, "ordinal", "left").select("kind", "ordinal", "name", "code", "parent_code")
@@ -60,7 +62,7 @@ def expand_hierarchy(land_codes: DataFrame) -> DataFrame:
         F.col("kind").alias("a_kind"), F.col("code").alias("ancestor_code"), F.col("name").alias("ancestor_name")
     )
     joined = prefixes.join(
-        F.broadcast(anc),
+        broadcast_if_small(anc),
         (prefixes.kind == anc.a_kind) & (prefixes.prefix == anc.ancestor_code),
     ).where(F.col("ancestor_code").rlike("^[0-9]+$") | (F.col("ancestor_code") == F.col("code")))
     return joined.select("kind", "code", "name", "ancestor_code", "ancestor_name").distinct()
