@@ -28,6 +28,10 @@ from landledger.workspace import broadcast_if_small
 
 # Date ranges spanning more years than this go to the catch-all key.
 MAX_YEAR_KEYS = 200
+# What a search looks at in a record.
+RECORD_COLUMNS = ["date4sign", "district", "use", "supply", "idnumber", "location", "area"]
+# Pairs of a record and a search per task, met or not, when matches are grouped where they are found.
+PAIRS_PER_TASK = 10_000_000
 
 
 def _members(scope: DataFrame, kind: str | None = None) -> DataFrame:
@@ -129,3 +133,9 @@ def search_many(records: DataFrame, plans: DataFrame, date_col: str = "date4sign
     joined = r.join(q, r["_key"] == q["q__key"]).where(matches_search(date_col))
     extra = [F.col(f"q_{c}").alias(c) for c in search_cols]
     return joined.select(*extra, *[F.col(c) for c in records.columns])
+
+
+def match_tasks(n_records: int, plans: DataFrame) -> int:
+    """How many tasks should match ``n_records`` with ``plans``, so that each can group its matches in memory."""
+    cores = plans.sparkSession.sparkContext.defaultParallelism
+    return max(cores, -(-n_records * plans.count() // PAIRS_PER_TASK))

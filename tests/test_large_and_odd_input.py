@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landledger.functions import html as H
 from landledger.operators import extract, matching, ranking
-from landledger.plans import crawl, streams, supply
+from landledger.plans import crawl, inputs as I, streams, supply
 from landledger.sources import feeds, searches
 from landledger.streaming import ingest
 
@@ -147,3 +147,16 @@ def test_split_searches_fit_and_cover(spark, data_dir, scratch):
         for end, start in zip(p.date_to[:-1], p.date_from[1:]):
             assert end + datetime.timedelta(days=1) == start
     assert ((parts.n_matches <= 5) == parts.fits).all()
+
+
+
+def test_alerts_are_written_url_by_url(spark, data_dir, scratch):
+    base = str(data_dir / "sf0.1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ingest.alert_batch(I.load(spark, base, "detail_pages"), 0, I.search_plans(spark, base), str(scratch / "alerts"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    files = spark.read.parquet(str(scratch / "alerts")).withColumn("file", F.input_file_name()).groupBy("url").agg(
+        F.count_distinct("file").alias("files"), F.count("*").alias("searches")).collect()
+    assert max(f.searches for f in files) > 1 and {f.files for f in files} == {1}
