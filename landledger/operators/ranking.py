@@ -7,7 +7,8 @@ partitions. Each row gets a position inside its partition; a small table of
 per-(partition, group) counts gives each partition's offset, and a join
 (broadcast by adaptive execution once it has measured the table) adds it. A
 hot search holding a third of all matches is numbered by many tasks at once.
-Capped results are first cut down to the days that can reach the cap.
+The matches of saved searches are numbered where they are found, since there
+are far more of them than records.
 
 Every order ends with a unique key, so numbering is stable.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landledger.operators import matching
 from landledger.workspace import checkpointed
 
 def number_rows(df: DataFrame, by: list[str], order: list[Column], name: str = "rank",
@@ -84,22 +86,52 @@ def get_page(records: DataFrame, order: list[Column], page_no: int = 3, page_siz
     return ranked.where((F.col("rank") > lo) & (F.col("rank") <= hi))
 
 
-def number_results(matches: DataFrame, page_size: int = 30, date_col: str = "date4sign",
-                   time_col: str = "exported_at", key: str = "url") -> DataFrame:
-    """Serial number and result page of each match within its search.
+def number_results(records: DataFrame, plans: DataFrame, page_size: int = 30, max_pages: int | None = None,
+                   date_col: str = "date4sign", time_col: str = "exported_at", key: str = "url") -> DataFrame:
+    """Every match of every search (see ``matching.search_many``) with its serial number and result page.
 
     Date searches order by ``date_col``, time searches by ``time_col``, both
-    descending with nulls last, then by ``key``.
+    descending with nulls last, then by ``key``. With ``max_pages``, matches
+    that cannot be on the first ``max_pages`` pages may be left out early.
+
+    There are far more matches than records and searches, so matches are never
+    shuffled or stored. The records are put in order and cut into blocks, and
+    the searches are matched block by block; a small table of matches per block
+    and search tells where each block goes on counting.
     """
-    by_date = F.when(F.col("sort") == "date", F.col(date_col))
-    by_time = F.when(F.col("sort") == "time", F.col(time_col))
-    order = [by_date.desc_nulls_last(), by_time.desc_nulls_last(), F.col(key).asc()]
-    ranked = number_rows(matches, ["search_id"], order, name="serial_number")
-    return ranked.withColumn("serial_number", F.col("serial_number").cast("int")).withColumn(
+    limit = None if max_pages is None else max_pages * page_size
+    by_date, by_time = (
+        _number_matches(records, plans.where(F.col("sort") == sort), date_order(False, col, key), limit)
+        for sort, col in (("date", date_col), ("time", time_col)))
+    return by_date.unionByName(by_time).withColumn("serial_number", F.col("serial_number").cast("int")).withColumn(
         "page_no", F.ceil(F.col("serial_number") / F.lit(page_size)).cast("int")
     )
 
 
+def _number_matches(records: DataFrame, plans: DataFrame, order: list[Column], limit: int | None) -> DataFrame:
+    ranked = checkpointed(number_rows(records, [], order, name="_rank"))
+    n_records = ranked.count()
+    n = matching.match_tasks(n_records, plans)
+    blocks = ranked.withColumn("_block", F.floor((F.col("_rank") - 1) * n / max(n_records, 1)).cast("int")).repartition(n, "_block")
+    # The records are dealt by block, so grouping by block and search moves nothing.
+    counts = checkpointed(matching.search_many(blocks.select(*matching.RECORD_COLUMNS, "_block"), plans, search_cols=("search_id",)).groupBy(
+        "_block", "search_id").agg(F.count(F.lit(1)).alias("_n")))
+    earlier = Window.partitionBy("search_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_block", "search_id", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n"))
+    if limit is None:
+        matches = matching.search_many(blocks, plans, search_cols=("search_id",))
+    else:
+        starts = starts.where(F.col("_n") < limit)
+        last = starts.groupBy("search_id").agg(F.max("_block").alias("_last"))
+        matches = matching.search_many(blocks, checkpointed(plans.join(last, "search_id")), search_cols=("search_id", "_last")).where(
+            "_block <= _last").drop("_last")
+    # Each block's start is a row before its first match.
+    rows = matches.withColumn("_n", F.lit(1).cast("bigint")).unionByName(
+        starts.withColumn("_rank", F.lit(0).cast("bigint")).repartition(n, "_block"), allowMissingColumns=True)
+    so_far = Window.partitionBy("_block", "search_id").orderBy("_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("serial_number", F.sum("_n").over(so_far)).where("_rank > 0").drop("_block", "_rank", "_n")
+
+
 def leading_candidates(df: DataFrame, by: list[str], day: Column, limit: int) -> DataFrame:
     """The rows that can rank within the first ``limit`` of their ``by`` group, and possibly a few more.
 
@@ -124,17 +156,6 @@ def leading_candidates(df: DataFrame, by: list[str], day: Column, limit: int) ->
     return keyed.join(kept, cond, "left_semi").drop("_day")
 
 
-def cap_candidates(matches: DataFrame, limit: int, date_col: str = "date4sign", time_col: str = "exported_at"
-                   ) -> DataFrame:
-    """The matches that can rank within the first ``limit`` of their search (see ``leading_candidates``).
-
-    Date searches lead with the signing date, time searches with the day of
-    the time column.
-    """
-    day = F.when(F.col("sort") == "time", F.to_date(F.col(time_col))).otherwise(F.col(date_col))
-    return leading_candidates(matches, ["search_id"], day, limit)
-
-
 def cap_results(numbered: DataFrame, max_pages: int | None = 200) -> DataFrame:
     """Only the matches on the first ``max_pages`` result pages; ``None`` lifts the cap."""
     return numbered if max_pages is None else numbered.where(F.col("page_no") <= max_pages)

@@ -187,11 +187,8 @@ def search_many(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _numbered(spark, base, page_size=30, max_pages=None):
-    m = matching.search_many(I.current_feed(spark, base), I.search_plans(spark, base))
-    m = m.select("search_id", "sort", "url", "date4sign", "exported_at")
-    if max_pages is not None:
-        m = ranking.cap_candidates(m, max_pages * page_size)
-    return ranking.number_results(m, page_size)
+    records = I.current_feed(spark, base).select("url", "exported_at", *matching.RECORD_COLUMNS)
+    return ranking.number_results(records, I.search_plans(spark, base), page_size, max_pages)
 
 
 def number_results(spark: SparkSession, base: str, page_size=30) -> DataFrame:
@@ -215,11 +212,8 @@ def count_pages(spark: SparkSession, base: str, page_size=30, cap=200) -> DataFr
 
 def answer_saved_searches(spark: SparkSession, base: str, page_size=30, max_pages=200) -> DataFrame:
     """Every saved search answered with the portal's numbering and cap, one result feed per search."""
-    records = I.current_feed(spark, base)
-    m = matching.search_many(records, I.search_plans(spark, base))
-    if max_pages is not None:
-        m = ranking.cap_candidates(m, max_pages * page_size)
-    numbered = ranking.number_results(m, page_size)
+    records = I.current_feed(spark, base).select("url", "exported_at", "price", *matching.RECORD_COLUMNS)
+    numbered = ranking.number_results(records, I.search_plans(spark, base), page_size, max_pages)
     out = ranking.cap_results(numbered, max_pages).select(
         "search_id", "url", "serial_number", "page_no", "district", "location", "area", "use", "supply",
         "date4sign", "price",

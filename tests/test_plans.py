@@ -82,3 +82,18 @@ def test_broadcast_guard_checks_rows_and_bytes(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_matches_are_numbered_where_they_are_found(spark, base):
+    lines = plan(records.number_results(spark, base)).split("\n")
+    depth = lambda line: len(re.match(r"[ :+-]*", line).group())
+    joins = [i for i, line in enumerate(lines) if "BroadcastHashJoin" in line and "q__key" in line]
+    for i in joins:
+        above, at = [], depth(lines[i])
+        for line in reversed(lines[:i]):
+            if re.match(r"[ :]*\+?:?- ?\S", line) and depth(line) < at:
+                above.append(line)
+                at = depth(line)
+        assert any(re.search(r"\bWindow \[", line) for line in above)
+        assert not any("Exchange" in line for line in above)
+    assert joins
