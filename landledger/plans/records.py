@@ -16,7 +16,7 @@ from landledger.plans import inputs as I
 from landledger.plans.inputs import load
 from landledger.schemas import DATE_FIELDS, DECIMAL_FIELDS
 from landledger.sources import codes, searches
-from landledger.workspace import broadcast_if_small, clustered_for, run_dir
+from landledger.workspace import broadcast_if_small, run_dir
 
 KEY = ["url", "feed_file", "exported_at"]
 
@@ -219,7 +219,8 @@ def answer_saved_searches(spark: SparkSession, base: str, page_size=30, max_page
         "date4sign", "price",
     )
     path = run_dir(spark, "answer_saved_searches") + "/results"
-    clustered_for(out, ["search_id"], ["serial_number"]).write.partitionBy("search_id").json(path)
+    # One file for every 200 pages of a search, so that a search without a cap is written by many tasks.
+    out.repartition("search_id", F.floor((F.col("page_no") - 1) / 200)).write.partitionBy("search_id").json(path, compression="gzip")
     back = spark.read.schema(out.schema).json(path)
     return back.select(*out.columns)
 

@@ -1,6 +1,8 @@
 """Whole jobs over the small table folders, checked against brute-force or round-trip statements."""
 
+import gzip
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from landledger.operators import filters, latest
 from landledger.plans import crawl, feeds, inputs as I, pages, records
 from landledger.sources import pages as P
+from landledger.workspace import shared_dir
 from tests.compare import spark_rows
 
 
@@ -138,6 +141,15 @@ def test_small_caps_keep_the_leading_ranks(spark, base, cap):
     assert capped == {k: v for k, v in full.items() if v <= 3 * cap}
 
 
+def test_each_search_has_one_compressed_feed(spark, base):
+    rows = Counter(r.search_id for r in records.answer_saved_searches(spark, base).collect())
+    newest = max(Path(shared_dir(spark).removeprefix("file:")).glob("landledger/answer_saved_searches/*/results"), key=lambda p: p.stat().st_mtime)
+    feeds_of = {f.name.removeprefix("search_id="): list(f.glob("part-*")) for f in newest.glob("search_id=*")}
+    assert set(feeds_of) == set(rows) and rows
+    for search, files in feeds_of.items():
+        assert len(files) == 1 and len(gzip.decompress(files[0].read_bytes()).splitlines()) == rows[search]
+
+
 def test_result_changes_match_a_python_diff(spark, base):
     from landledger.plans import reports
 
