@@ -5,6 +5,7 @@ from collections import defaultdict
 from urllib.parse import unquote
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from landledger.functions import html as H
@@ -149,6 +150,17 @@ def test_split_searches_fit_and_cover(spark, data_dir, scratch):
     assert ((parts.n_matches <= 5) == parts.fits).all()
 
 
+def test_pages_are_parsed_a_few_at_a_time():
+    schema = pa.schema([("id", pa.int64()), ("parsed", pa.int64())])
+    batch = pa.RecordBatch.from_pydict({"id": list(range(1000)), "html": ["x" * i for i in range(1000)]})
+    read = []
+    parts = extract._parse_batches([batch], lambda html, _: read.append(html) or len(html), None, "html", schema)
+    first = next(parts)
+    assert first.num_rows == len(read) == extract.PAGES_AT_ONCE
+    rows = pa.Table.from_batches([first, *parts]).to_pydict()
+    assert rows == {"id": list(range(1000)), "parsed": list(range(1000))}
+
+
 
 def test_alerts_are_written_url_by_url(spark, data_dir, scratch):
     base = str(data_dir / "sf0.1")
