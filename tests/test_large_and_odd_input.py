@@ -1,6 +1,7 @@
 """Numbering at size, resumable jobs, page markup in odd forms and supply reports, against plain Python."""
 
 import datetime
+import gc
 from collections import defaultdict
 from urllib.parse import unquote
 
@@ -161,6 +162,15 @@ def test_pages_are_parsed_a_few_at_a_time():
     assert rows == {"id": list(range(1000)), "parsed": list(range(1000))}
 
 
+def test_a_page_tree_is_freed_without_the_garbage_collector():
+    gc.collect()
+    gc.disable()
+    try:
+        assert H.parse("<table><tr><td>a<td>b</table>").children
+        assert not any(isinstance(o, H.Element) for o in gc.get_objects())
+    finally:
+        gc.enable()
+
 
 def test_alerts_are_written_url_by_url(spark, data_dir, scratch):
     base = str(data_dir / "sf0.1")
