@@ -8,6 +8,7 @@ not depend on one another, so any task can decode any of them.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import string
@@ -145,6 +146,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFram
         end = np.array([end_id], kind).tobytes()
         for part in slices(batches, max_bytes=2 << 20):
             found = known.encode([t or "" for t in part.column("text").to_pylist()])
+            gc.freeze()  # the learned words stay; the garbage collector need not visit them again and again
             yield pa.record_batch([part.column("doc_id"), pa.array(
                 [np.frombuffer(ids, "<u4").astype(kind).tobytes() + end for ids in found], pa.binary())], ["doc_id", "ids"])
 

@@ -1,5 +1,6 @@
 """Tokenizing, token files and vector search: equal to the tokenizer libraries, exact round trips, measured recall."""
 
+import gc
 import os
 import random
 import sys
@@ -46,6 +47,21 @@ def test_pieces_equal_the_library(docs, library):
         assert r.ids == library.encode(text[r.doc_id]) and r.round_trip and r.n_tokens == len(r.ids)
 
 
+@pytest.mark.parametrize("module, model, run", [
+    (token_files, "WordIds", lambda docs: token_files.tokenized(docs, token_files.tokenizer_text())),
+])
+def test_garbage_collector_skips_learned_words(docs, scratch, monkeypatch, module, model, run):
+    class Watched(getattr(module, model)):
+        def encode(self, texts):
+            visited = any(o is self for o in gc.get_objects())
+            (scratch / f"{'visited' if visited else 'skipped'}-{os.urandom(8).hex()}").touch()
+            return super().encode(texts)
+
+    monkeypatch.setattr(module, model, Watched)
+    assert len(run(docs.repartition(40)).collect()) == docs.count()
+    assert list(scratch.glob("skipped-*"))
+
+
 def test_streamed_search_equals_the_library(texts, library):
     model = pieces.PieceModel(token_counts.model_bytes())
     for t in filter(None, texts):
