@@ -11,6 +11,7 @@ writes out ids as soon as all paths in the window meet at one boundary.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -176,13 +177,16 @@ def encode_pieces(docs: DataFrame, model: bytes | None = None) -> DataFrame:
     are encoded one by one, other columns are ignored.
     """
     ship_code()
-    shared = docs.sparkSession.sparkContext.broadcast(model or model_bytes())
+    # A worker keeps the value for all its tasks, and with it the words that it has learned.
+    shared = docs.sparkSession.sparkContext.broadcast({"model": model or model_bytes()})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceModel(shared.value)
+        pieces = shared.value.get("pieces") or PieceModel(shared.value["model"])
+        shared.value["pieces"] = pieces
         for part in slices(batches, max_bytes=2 << 20):
             texts = [t or "" for t in part.column("text").to_pylist()]
             found = [np.array(ids, np.int32) for ids in pieces.encode(texts)]
+            gc.freeze()  # the learned words stay; the garbage collector need not visit them again and again
             same = [pieces.decode(ids.tolist()) == t for ids, t in zip(found, texts)]
             sizes = list(map(len, found))
             ends = pa.array(np.cumsum([0, *sizes]).astype(np.int32))

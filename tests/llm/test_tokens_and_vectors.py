@@ -47,7 +47,22 @@ def test_pieces_equal_the_library(docs, library):
         assert r.ids == library.encode(text[r.doc_id]) and r.round_trip and r.n_tokens == len(r.ids)
 
 
+def test_workers_keep_the_piece_model_for_later_tasks(docs, scratch, monkeypatch):
+    made = scratch / "models"
+    made.mkdir()
+
+    class Counted(pieces.PieceModel):
+        def __init__(self, *args):
+            super().__init__(*args)
+            (made / os.urandom(8).hex()).touch()
+
+    monkeypatch.setattr(pieces, "PieceModel", Counted)
+    assert len(pieces.encode_pieces(docs.repartition(40)).collect()) == docs.count()
+    assert 0 < len(list(made.iterdir())) < 40
+
+
 @pytest.mark.parametrize("module, model, run", [
+    (pieces, "PieceModel", pieces.encode_pieces),
     (token_files, "WordIds", lambda docs: token_files.tokenized(docs, token_files.tokenizer_text())),
 ])
 def test_garbage_collector_skips_learned_words(docs, scratch, monkeypatch, module, model, run):
