@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import gc
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -40,17 +41,21 @@ class PieceModel:
         for value, i in self.bytes.items():
             self.raw[i] = bytes([value])
         self.longest = max(map(len, self.ids))
-        # Lengths of the pieces by their last two characters, longest first.
-        self.lengths: dict[str, list[int]] = {}
+        # Lengths of the pieces that end in three characters, longest first; two characters have the piece that they are.
+        self.lengths: dict[str, list[int]] = {n: [2] for n in self.ids if len(n) == 2}
         for n in sorted(self.ids, key=len, reverse=True):
-            found = self.lengths.setdefault(n[-2:], [])
-            if len(n) > 1 and len(n) not in found:
-                found.append(len(n))
+            if len(n) > 2:
+                found = self.lengths.setdefault(n[-3:], [])
+                if len(n) not in found:
+                    found.append(len(n))
+        for end, found in self.lengths.items():
+            if len(end) == 3 and end[1:] in self.ids:
+                found.append(2)
         # Text is cut where no piece reaches across: before a space that follows
         # another character. All paths meet there, whatever comes later.
         self.cuts = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
         self.follows: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}  # ids as 32-bit integers
         self.limit = limit
 
     def may_follow(self, left: str, right: str) -> bool:
@@ -77,7 +82,8 @@ class PieceModel:
         ids, lengths, follows = self.ids, self.lengths, self.follows
         for end in range(len(last), len(text) + 1):
             best = text[end - 1]
-            for length in lengths.get(text[max(0, end - 2):end], ()):
+            near = text[max(0, end - 3):end]
+            for length in lengths.get(near) or lengths.get(near[-2:], ()):
                 if length <= end:
                     piece = text[end - length:end]
                     if piece in ids:
@@ -137,18 +143,28 @@ class PieceModel:
                 del last[shared + 1:]
                 self.extend(text, last)
                 before, path = text, self._path(last, len(text))
-            known[word] = [i for p in path for i in self.id_list(p)]
+            known[word] = self._packed(path)
         return new
 
+    def _packed(self, path: Iterable[str]) -> bytes:
+        path = list(path)
+        try:
+            return array("i", map(self.ids.__getitem__, path)).tobytes()
+        except KeyError:  # a character outside the vocabulary is written byte by byte
+            return array("i", [i for p in path for i in self.id_list(p)]).tobytes()
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of whole texts, without begin or end marks."""
+        return [ids.tolist() for ids in self.encode_arrays(texts)]
+
+    def encode_arrays(self, texts: list[str]) -> list[np.ndarray]:
+        """Like ``encode``, as arrays of 32-bit integers."""
         if not self.cuts:
-            return [[i for p in self.search(SPACE + t.replace(" ", SPACE)) for i in self.id_list(p)] if t else []
-                    for t in texts]
+            return [np.frombuffer(self._packed(self.search(SPACE + t.replace(" ", SPACE))) if t else b"", np.int32) for t in texts]
         # A word with the spaces before it has the same ids everywhere.
         cut = [_split_words(t) if t else [] for t in texts]
         new = self.learn(set(chain.from_iterable(cut)))
-        out = [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in cut]
+        out = [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in cut]
         if len(self.words) > self.limit:  # the words met first stay, which the frequent ones are among
             for word in new:
                 del self.words[word]
@@ -185,7 +201,7 @@ def encode_pieces(docs: DataFrame, model: bytes | None = None) -> DataFrame:
         shared.value["pieces"] = pieces
         for part in slices(batches, max_bytes=2 << 20):
             texts = [t or "" for t in part.column("text").to_pylist()]
-            found = [np.array(ids, np.int32) for ids in pieces.encode(texts)]
+            found = pieces.encode_arrays(texts)
             gc.freeze()  # the learned words stay; the garbage collector need not visit them again and again
             same = [pieces.decode(ids.tolist()) == t for ids, t in zip(found, texts)]
             sizes = list(map(len, found))
