@@ -72,16 +72,26 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def sketch(found: np.ndarray) -> np.ndarray:
-    """The parity of the shingles in each of ``64 * SKETCH_WORDS`` buckets.
+    """The parity of the shingles in each of at least as many buckets as there are shingles.
 
-    Two sketches never differ in more bits than their sets in shingles.
+    Two sketches of one length never differ in more bits than their sets in
+    shingles. The length is ``SKETCH_WORDS``, doubled as often as needed;
+    ``folded`` halves it again.
     """
-    parity = np.bincount((found % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    words = SKETCH_WORDS
+    while 64 * words < len(found):
+        words *= 2
+    parity = np.bincount((found % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(parity.astype(np.uint8)).view(np.int64)
 
 
+def folded(bits: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
+    """The sketch of the same set with ``words`` words."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, words), axis=0)
+
+
 def described(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
-    """Per document: size, prints of its set and of its prefix, the prefix from rare to frequent and the sketch."""
+    """Per document: size, prints of its set and of its prefix, the prefix from rare to frequent and the sketches."""
     # The logarithm of the count comes first, the hash second.
     level = np.minimum(63, 2 * np.log2(counts + 1)).astype(np.uint64) << np.uint64(58)
     shared = docs.sparkSession.sparkContext.broadcast(level)
@@ -94,19 +104,21 @@ def described(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> D
                 found = shingles(text, hashes, size)
                 n = len(found)
                 if not n:
-                    rows.append((0, None, None, None, None))
+                    rows.append((0, None, None, None, None, None))
                     continue
                 # A set that has `percent` in common with this one has at least this many of its shingles.
                 least = -(-n * percent // 100)
                 order = np.argsort(level[_buckets(found)] | found >> np.uint64(6), kind="stable")
                 prefix = found[order[:n - least + 1]].view(np.int64)
+                bits = sketch(found)
                 rows.append((n, xxhash.xxh3_128_digest(found.tobytes()), xxhash.xxh3_128_digest(prefix.tobytes(), seed=n),
-                             prefix, sketch(found)))
-            types = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+                             prefix, folded(bits), bits))
+            types = [pa.int64(), pa.binary(), pa.binary(), *[pa.list_(pa.int64())] * 3]
             yield pa.record_batch([part.column("doc_id"), *[pa.array(c, t) for c, t in zip(zip(*rows), types)]],
-                                  ["doc_id", "n", "set_print", "prefix_print", "prefix", "sketch"])
+                                  ["doc_id", "n", "set_print", "prefix_print", "prefix", "sketch", "full_sketch"])
 
-    return docs.mapInArrow(run, "doc_id long, n long, set_print binary, prefix_print binary, prefix array<long>, sketch array<long>")
+    return docs.mapInArrow(run, "doc_id long, n long, set_print binary, prefix_print binary, prefix array<long>, "
+                                "sketch array<long>, full_sketch array<long>")
 
 
 def _common_enough(most_common: Column, sizes: Column, percent: int) -> Column:
@@ -129,15 +141,38 @@ def plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return both.where(_common_enough(F.least("_n", "_m"), sizes, percent) & close).select(*pairs.columns, apart.alias("apart"))
 
 
-def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``(low, high)`` pairs that hold on the full sets.
+def _named(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``doc_id`` is in ``pairs``, not shuffled while those ids are few."""
+    ids = checkpointed(pairs.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct())
+    return rows.join(broadcast_if_small(ids), "doc_id", "left_semi")
+
 
-    Only the texts they name are read again. Texts travel with the pairs, since
-    they are smaller than their sets.
+def close_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The plausible ``(low, high)`` pairs whose full sketches allow the similarity too.
+
+    Those are as fine for long texts as for short ones, and a small part of the
+    texts' size. Pairs in which one is more than twice as long as the other,
+    which only a low ``percent`` leaves, stay.
+    """
+    bits = _named(classes.select("doc_id", "n", "full_sketch"), pairs)
+    side = lambda name, n, bit: bits.select(F.col("doc_id").alias(name), F.col("n").alias(n), F.col("full_sketch").alias(bit))
+    differing = lambda x, y: x.bitwiseXOR(y)
+    fold = lambda a, b: F.when(F.size(a) > F.size(b), F.zip_with(
+        F.slice(a, 1, F.size(b)), F.slice(a, F.size(b) + 1, F.size(b)), differing)).otherwise(F.col(a))
+    apart = F.aggregate(F.zip_with(fold("_a", "_b"), fold("_b", "_a"), differing), F.lit(0), lambda n, x: n + F.bit_count(x))
+    unlike = F.greatest(F.size("_a"), F.size("_b")) > 2 * F.least(F.size("_a"), F.size("_b"))
+    return pairs.join(side("low", "_n", "_a"), "low").join(side("high", "_m", "_b"), "high").where(
+        unlike | (apart * (100 + percent) <= (F.col("_n") + F.col("_m")) * (100 - percent))).select("low", "high")
+
+
+def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The plausible ``(low, high)`` pairs that hold on the full sets.
+
+    Only the texts of close pairs are read again. Texts travel with the pairs,
+    since they are smaller than their sets.
     """
-    pairs = checkpointed(pairs)
-    named = checkpointed(pairs.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct())
-    texts = docs.join(broadcast_if_small(named), "doc_id", "left_semi")
+    pairs = checkpointed(close_pairs(checkpointed(pairs), classes, percent))
+    texts = _named(docs, pairs)
     both = pairs.join(texts.select(F.col("doc_id").alias("low"), F.col("text").alias("a")), "low").join(
         texts.select(F.col("doc_id").alias("high"), F.col("text").alias("b")), "high")
 
@@ -231,7 +266,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     every = checkpointed(described(docs, shingle_counts(docs, size), size, percent))
     first = F.min("doc_id").alias("doc_id")
     classes = checkpointed(every.where("doc_id is not null and n > 0").groupBy("set_print").agg(
-        first, *[F.first(c).alias(c) for c in ("n", "prefix_print", "sketch", "prefix")]))
+        first, *[F.first(c).alias(c) for c in ("n", "prefix_print", "sketch", "full_sketch", "prefix")]))
     groups = classes.groupBy("prefix_print").agg(F.min("doc_id").alias("group_id"))
     members = checkpointed(classes.join(groups, "prefix_print").select("group_id", "doc_id"))
     heads = classes.join(members.where("doc_id = group_id").select("group_id"), F.col("doc_id") == F.col("group_id"))
@@ -242,9 +277,9 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     # Two pairs for each class join most of a crowd; the exact join finds whatever that leaves open.
     nearest = plausible(neighbour_pairs(postings, members), classes, percent).groupBy("doc_id", "central").agg(
         F.min_by("other", F.struct("apart", "other")).alias("other"))
-    near = verified(nearest.select(*_ordered("doc_id", "other")).distinct(), docs, size, percent)
+    near = verified(nearest.select(*_ordered("doc_id", "other")).distinct(), classes, docs, size, percent)
     rest = remaining_pairs(postings, members, classes, connected_components(near), percent)
-    links = near.unionAll(verified(rest, docs, size, percent))
+    links = near.unionAll(verified(rest, classes, docs, size, percent))
     named = classes.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
         "set_print", F.coalesce("component", "doc_id").alias("component_id"))
     return every.join(named, "set_print", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(

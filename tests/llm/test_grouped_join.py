@@ -76,5 +76,17 @@ def test_groups_of_equal_prefixes_hold_different_sets(spark):
     assert {tuple(r) for r in found.collect()} == expected(rows, 60)
 
 
+def test_only_close_pairs_of_long_texts_are_read_again(spark):
+    rng = random.Random(8)
+    draw = lambda n: " ".join(str(rng.randrange(10**9)) for _ in range(n))
+    long, short = draw(4090), draw(300)
+    texts = [long, long + " " + draw(100), draw(4090), draw(4200), draw(8100), short, short + " end"]  # made-up words
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    counts = grouped_join.shingle_counts(docs, 3)
+    classes = grouped_join.described(docs, counts, 3, 90)
+    pairs = spark.createDataFrame(list(combinations(range(5), 2)) + [(5, 6)], "low long, high long")
+    assert {tuple(r) for r in grouped_join.close_pairs(pairs, classes, 90).collect()} == {(0, 1), (5, 6)}
+
+
 def test_empty_table(spark):
     assert grouped_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
