@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landledger.workspace import checkpointed
+from landledger.workspace import checkpointed, release_unused
+
+# A round reads its links in so many tasks at least, and in one more for so many links.
+LEAST_TASKS = 8
+TASK_LINKS = 50_000
 
 
 def _pull(links: DataFrame, larger_only: bool) -> DataFrame:
@@ -44,7 +48,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         if after == state or not after[0]:
             break
         state = after
+        links = links.coalesce(LEAST_TASKS + after[0] // TASK_LINKS)
         links = checkpointed(_pull(_pull(links, True), False))
+        release_unused(links.sparkSession)
     roots = links.groupBy("high").agg(F.min("low").alias("component"))
     return roots.select(F.col("high").alias("node"), "component").unionAll(
         roots.select(F.col("component").alias("node"), "component").distinct())

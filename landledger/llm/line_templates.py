@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from landledger.llm.components import connected_components
 from landledger.llm.words import SPACES, unused
-from landledger.workspace import BROADCAST_MAX_ROWS, broadcast_if_small, checkpointed
+from landledger.workspace import BROADCAST_MAX_ROWS, broadcast_if_small, checkpointed, release_unused
 
 # Whole tokens that hold a digit or "@"; possessive, so long tokens cost one pass.
 VARIABLE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
@@ -109,6 +109,7 @@ def matching_templates(pairs: DataFrame, least_tokens: int = LEAST_TOKENS) -> Da
         fits = (F.size(F.array_except("changed", wild)) * TOKENS_PER_CHANGE <= F.size("changed") + F.size("constant")) & (
             constant >= least_tokens) & (constant * 2 > F.col("n"))
         state = checkpointed(state.join(gained, "first", "left").select(*pairs.columns, (F.col("matched") | fits).alias("matched")))
+        release_unused(state.sparkSession)
         before, n = n, state.where("matched").count()
         if n == before:
             return state.where("matched").select("template", "first")

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import sys
+import time
 from collections import Counter
 from itertools import combinations
 from pathlib import Path
@@ -110,6 +111,23 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 100 for i in range(100, 141)}, **{i: 1 for i in range(1, 60)}, 70: 70, 80: 70, 90: 70}
 
 
+def test_rounds_leave_no_shuffle_files(spark):
+    def held():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size())}
+
+    links = spark.createDataFrame([(i, i + 1) for i in range(300)], "low long, high long")
+    before = held()
+    found = components.connected_components(links)
+    for _ in range(50):  # Spark deletes them in the background
+        left = [name for name in held() - before if name.startswith("shuffle_")]
+        if len(left) < 40:
+            break
+        time.sleep(0.2)
+    assert len(left) < 40  # those of one round at most
+    assert found.count() == 301
+
+
 def test_recurring_templates_stay_where_they_first_occur(spark):
     docs = [(3, "Order 12 of 2024-05-01 shipped\nown line number three here", "en", "s"),
             (1, "first text stands alone\nOrder 7 of 2023-01-31 shipped", "en", "s"),
