@@ -153,12 +153,8 @@ class PieceModel:
         except KeyError:  # a character outside the vocabulary is written byte by byte
             return array("i", [i for p in path for i in self.id_list(p)]).tobytes()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of whole texts, without begin or end marks."""
-        return [ids.tolist() for ids in self.encode_arrays(texts)]
-
-    def encode_arrays(self, texts: list[str]) -> list[np.ndarray]:
-        """Like ``encode``, as arrays of 32-bit integers."""
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of whole texts as 32-bit integers, without begin or end marks."""
         if not self.cuts:
             return [np.frombuffer(self._packed(self.search(SPACE + t.replace(" ", SPACE))) if t else b"", np.int32) for t in texts]
         # A word with the spaces before it has the same ids everywhere.
@@ -201,7 +197,7 @@ def encode_pieces(docs: DataFrame, model: bytes | None = None) -> DataFrame:
         shared.value["pieces"] = pieces
         for part in slices(batches, max_bytes=2 << 20):
             texts = [t or "" for t in part.column("text").to_pylist()]
-            found = pieces.encode_arrays(texts)
+            found = pieces.encode(texts)
             gc.freeze()  # the learned words stay; the garbage collector need not visit them again and again
             same = [pieces.decode(ids.tolist()) == t for ids, t in zip(found, texts)]
             sizes = list(map(len, found))
