@@ -28,6 +28,35 @@ from landledger.llm.words import slices
 from landledger.workspace import ship_code
 
 
+class _State(dict):
+    """The longest end of a text that some piece begins with; leads to the state after each next character."""
+
+    __slots__ = ("shorter", "ending")
+
+    def __init__(self, shorter: _State | None, ending: tuple):
+        super().__init__()
+        self.shorter = shorter  # the next shorter such end
+        # Length, text and possible predecessors of all pieces that end here, longest first, single characters left out.
+        self.ending = ending
+
+    def __missing__(self, char: str) -> _State:
+        found = self[char] = self.shorter[char] if self.shorter is not None else self
+        return found
+
+
+def _ending_states(follows: dict[str, dict[str, bool]]) -> _State:
+    """The state before any text, from which characters lead to the pieces that end at each boundary."""
+    begun = sorted({p[:i] for p in follows for i in range(1, len(p) + 1)}, key=len)
+    states = {"": _State(None, ())}
+    for text in begun:
+        shorter = next(states[text[i:]] for i in range(1, len(text) + 1) if text[i:] in states)
+        own = ((len(text), text, follows[text]),) if text in follows else ()
+        states[text] = _State(shorter, own + shorter.ending)
+    for text in begun:
+        states[text[:-1]][text[-1]] = states[text]
+    return states[""]
+
+
 class PieceModel:
     """Vocabulary of a merge-based SentencePiece model with byte fallback."""
 
@@ -41,20 +70,14 @@ class PieceModel:
         for value, i in self.bytes.items():
             self.raw[i] = bytes([value])
         self.longest = max(map(len, self.ids))
-        # Lengths of the pieces that end in three characters, longest first; two characters have the piece that they are.
-        self.lengths: dict[str, list[int]] = {n: [2] for n in self.ids if len(n) == 2}
-        for n in sorted(self.ids, key=len, reverse=True):
-            if len(n) > 2:
-                found = self.lengths.setdefault(n[-3:], [])
-                if len(n) not in found:
-                    found.append(len(n))
-        for end, found in self.lengths.items():
-            if len(end) == 3 and end[1:] in self.ids:
-                found.append(2)
+        # Whether a piece may follow another, by its text and that of the one before; each may begin a text.
+        self.follows: dict[str, dict[str, bool]] = {n: {"": True} for n in self.ids if len(n) > 1}
+        self.pairs = 0
+        self.start = _ending_states(self.follows)
+        self.packed = {n: array("i", [i]).tobytes() for n, i in self.ids.items()}  # ids as 32-bit integers
         # Text is cut where no piece reaches across: before a space that follows
         # another character. All paths meet there, whatever comes later.
         self.cuts = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
-        self.follows: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}  # ids as 32-bit integers
         self.limit = limit
 
@@ -63,47 +86,47 @@ class PieceModel:
 
         The line break keeps the mark of the first word away; no piece holds one.
         """
-        if len(self.follows) >= self.limit:
-            self.follows.clear()
+        if self.pairs >= self.limit:
+            self.pairs = 0
+            for known in self.follows.values():
+                known.clear()
+                known[""] = True
         merged = self.library.encode("\n" + (left + right).replace(SPACE, " "))
-        fits = self.follows[left, right] = merged[2:] == self.id_list(left) + self.id_list(right)
+        fits = self.follows[right][left] = merged[2:] == self.id_list(left) + self.id_list(right)
+        self.pairs += 1
         return fits
 
     def id_list(self, piece: str) -> list[int]:
         found = self.ids.get(piece)
         return [found] if found is not None else [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
 
-    def extend(self, text: str, last: list[str]) -> None:
-        """Carry the search on to the end of ``text``.
+    def extend(self, text: str, last: list[str], state: _State) -> _State:
+        """Carry the search on over ``text``, from ``state`` to the one returned.
 
         ``last`` has the last piece of the best path to each boundary so far,
         beginning with an empty one for boundary 0.
         """
-        ids, lengths, follows = self.ids, self.lengths, self.follows
-        for end in range(len(last), len(text) + 1):
-            best = text[end - 1]
-            near = text[max(0, end - 3):end]
-            for length in lengths.get(near) or lengths.get(near[-2:], ()):
+        for end, best in enumerate(text, len(last)):
+            state = state[best]
+            for length, piece, follows in state.ending:
                 if length <= end:
-                    piece = text[end - length:end]
-                    if piece in ids:
-                        left = last[end - length]
-                        fits = not left or follows.get((left, piece))
-                        if fits is None:
-                            fits = self.may_follow(left, piece)
-                        if fits:
-                            best = piece
-                            break
+                    left = last[end - length]
+                    fits = follows.get(left)
+                    if fits is None:
+                        fits = self.may_follow(left, piece)
+                    if fits:
+                        best = piece
+                        break
             last.append(best)
+        return state
 
     def search(self, text: str) -> Iterator[str]:
         """Pieces of a long text, written out as soon as they are certain."""
-        window, last, longest = "", [""], self.longest
+        last, state, longest = [""], self.start, self.longest
         for start in range(0, len(text), 4 * longest):
-            window += text[start:start + 4 * longest]
-            self.extend(window, last)
+            state = self.extend(text[start:start + 4 * longest], last, state)
             # Follow the paths of the newest boundaries back until they meet.
-            open_ends = set(range(max(0, len(window) - longest), len(window) + 1))
+            open_ends = set(range(max(0, len(last) - 1 - longest), len(last)))
             while len(open_ends) > 1:
                 far = max(open_ends)
                 open_ends.remove(far)
@@ -111,8 +134,8 @@ class PieceModel:
             meet = open_ends.pop()
             yield from self._path(last, meet)
             # The piece before the window still decides what may follow it.
-            window, last = window[meet:], last[meet:]
-        yield from self._path(last, len(window))
+            del last[:meet]
+        yield from self._path(last, len(last) - 1)
 
     @staticmethod
     def _path(last: list[str], end: int) -> list[str]:
@@ -123,35 +146,27 @@ class PieceModel:
         return path[::-1]
 
     def learn(self, words: set[str]) -> list[str]:
-        """Encode the words that are not known yet and return them.
-
-        They are taken in order, so that each resumes where it parts from the one before.
-        """
-        known = self.words
-        new = list(words.difference(known))
-        marked = sorted((w.replace(" ", SPACE), w) for w in new)
-        before, last = "", [""]
-        for text, word in marked:
+        """Encode the words that are not known yet and return them."""
+        new = list(words.difference(self.words))
+        for word in new:
+            text = word.replace(" ", SPACE)
             if len(text) > 4 * self.longest:
                 path = self.search(text)
             else:
-                shared = 0
-                for a, b in zip(before, text):
-                    if a != b:
-                        break
-                    shared += 1
-                del last[shared + 1:]
-                self.extend(text, last)
-                before, path = text, self._path(last, len(text))
-            known[word] = self._packed(path)
+                last = [""]
+                self.extend(text, last, self.start)
+                path = self._path(last, len(text))
+            self.words[word] = self._packed(path)
         return new
 
     def _packed(self, path: Iterable[str]) -> bytes:
-        path = list(path)
+        path, packed = list(path), self.packed
         try:
-            return array("i", map(self.ids.__getitem__, path)).tobytes()
+            return b"".join(map(packed.__getitem__, path))
         except KeyError:  # a character outside the vocabulary is written byte by byte
-            return array("i", [i for p in path for i in self.id_list(p)]).tobytes()
+            for char in set(path).difference(packed):
+                packed[char] = array("i", self.id_list(char)).tobytes()
+            return b"".join(map(packed.__getitem__, path))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of whole texts as 32-bit integers, without begin or end marks."""

@@ -84,6 +84,16 @@ def test_streamed_search_equals_the_library(texts, library):
         assert [i for p in found for i in model.id_list(p)] == library.encode(t)
 
 
+def test_search_meets_only_pieces_that_end_at_the_boundary():
+    model = pieces.PieceModel(token_counts.model_bytes())
+    text = "▁international▁中文\n▁▁▁thinking..."
+    state = model.start
+    for end in range(1, len(text) + 1):
+        state = state[text[end - 1]]
+        ending = [text[start:end] for start in range(end - 1) if text[start:end] in model.ids]
+        assert [piece for _, piece, _ in state.ending] == ending
+
+
 def test_token_counts_equal_the_library(docs, library):
     text = {r.doc_id: r.text or "" for r in docs.collect()}
     for r in token_counts.count_tokens(docs, limit=100).collect():
