@@ -15,6 +15,7 @@ needed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -199,20 +200,47 @@ def _ordered(a: Column | str, b: Column | str) -> list[Column]:
     return [F.least(a, b).alias("low"), F.greatest(a, b).alias("high")]
 
 
-def neighbour_pairs(postings: DataFrame, members: DataFrame) -> DataFrame:
+def shared_postings(rows: DataFrame, percent: int) -> DataFrame:
+    """The rows ``(group_id, n, shingle, left)`` whose shingle another group of a similar size has, with its ``groups``.
+
+    Sizes are sorted into bands so wide that similar sets lie in one band or in
+    adjacent ones. A 64-bit mask for each shingle says which bands are met;
+    bands that share a bit keep a few rows more.
+    """
+    band = (F.floor(F.log("n") / math.log(100.1 / percent)) % 64).cast("int")
+    rows = rows.withColumn("band", F.call_function("shiftleft", F.lit(1).cast("long"), band))
+    met = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups"), F.bit_or("band").alias("some"),
+                                      F.bit_xor("band").alias("odd"))
+    some, odd = F.col("some"), F.col("odd")
+    even = some.bitwiseAND(F.bitwise_not(odd))
+    # Unless a band has three groups or more, those with an odd number have one.
+    several = F.when(F.col("groups") == F.bit_count(odd) + 2 * F.bit_count(even), even).otherwise(some)
+    beside = F.shiftleft(some, 1).bitwiseOR(F.shiftrightunsigned(some, 63)).bitwiseOR(
+        F.shiftrightunsigned(some, 1)).bitwiseOR(F.shiftleft(some, 63))
+    bands = several.bitwiseOR(some.bitwiseAND(beside)).alias("bands")
+    shared = checkpointed(met.where("groups > 1").select("shingle", "groups", bands).where("bands != 0"))
+    return checkpointed(rows.join(broadcast_if_small(shared), "shingle").where(
+        F.col("band").bitwiseAND(F.col("bands")) != 0).drop("band", "bands"))
+
+
+def neighbour_pairs(postings: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """``(doc_id, other, central)``: a few pairs for each group, and one for each member with the first of its group.
 
     At each prefix shingle, a group meets the next one in size and the central
     one: the group in which fewest rarer shingles come before. In a crowd of
-    altered copies that is the original, or the copy closest to it.
+    altered copies that is the original, or the copy closest to it. Groups whose
+    sizes rule out the similarity do not meet.
     """
     salt = F.pmod(F.xxhash64("group_id"), F.floor(F.col("groups") / SPREAD_ROWS) + 1)
     near = Window.partitionBy("shingle", salt).orderBy("n", "group_id")
-    beside = postings.select(F.col("group_id").alias("doc_id"), F.lead("group_id").over(near).alias("other"), F.lit(False).alias("central"))
-    centres = postings.groupBy("shingle").agg(F.min_by("group_id", F.struct(F.col("n") - F.col("left"), "group_id")).alias("other"))
-    around = postings.join(centres, "shingle").select(F.col("group_id").alias("doc_id"), "other", F.lit(True).alias("central"))
+    beside = postings.select(F.col("group_id").alias("doc_id"), F.lead("group_id").over(near).alias("other"),
+                             F.lit(False).alias("central"), "n", F.lead("n").over(near).alias("m"))
+    centres = postings.groupBy("shingle").agg(F.min(F.struct(F.col("n") - F.col("left"), "group_id", "n")).alias("c"))
+    around = postings.join(centres, "shingle").select(F.col("group_id").alias("doc_id"), F.col("c.group_id").alias("other"),
+                                                      F.lit(True).alias("central"), "n", F.col("c.n").alias("m"))
+    met = beside.unionAll(around).where(_common_enough(F.least("n", "m"), F.col("n") + F.col("m"), percent)).drop("n", "m")
     inside = members.select("doc_id", F.col("group_id").alias("other"), F.lit(False).alias("central"))
-    return beside.unionAll(around).unionAll(inside).where("doc_id != other").distinct()
+    return met.unionAll(inside).where("doc_id != other").distinct()
 
 
 def remaining_pairs(postings: DataFrame, members: DataFrame, classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -227,17 +255,17 @@ def remaining_pairs(postings: DataFrame, members: DataFrame, classes: DataFrame,
     groups = placed.groupBy("group_id").agg(F.min("component").alias("component"), F.max("component").alias("_most")).select(
         "group_id", F.when(F.col("component") == F.col("_most"), F.col("component")).alias("component"))
     rows = postings.join(groups, "group_id")
-    mixed = F.max(F.col("component").isNull()) | (F.min("component") != F.max("component"))
-    open_ones = rows.groupBy("shingle").agg(mixed.alias("_open")).where("_open").select("shingle")
+    known = F.when(F.col("component").isNotNull(), F.struct("count", "component"))
+    open_ones = rows.groupBy("shingle", "component").count().groupBy("shingle").agg(
+        (F.max(F.col("component").isNull()) | (F.min("component") != F.max("component"))).alias("_open"),
+        F.max_by("component", known).alias("main")).where("_open").drop("_open")
     # A group of several sets has no sketch of its own and is ruled out by its members only.
     single = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("_sets")).where("_sets = 1").join(
         classes.select(F.col("doc_id").alias("group_id"), "sketch"), "group_id").drop("_sets")
-    rows = checkpointed(rows.join(open_ones, "shingle", "left_semi").join(single, "group_id", "left"))
-    main = rows.where("component is not null").groupBy("shingle", "component").count().groupBy("shingle").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"))
+    rows = checkpointed(rows.join(open_ones, "shingle").join(single, "group_id", "left"))
     keys = F.floor(F.col("groups") / SPREAD_ROWS) + 1  # a frequent shingle is spread over several keys
     every = rows.withColumn("key", F.pmod(F.xxhash64("group_id"), keys)).alias("x")
-    others = rows.join(main, "shingle", "left").where("main is null or component is null or component != main").withColumn(
+    others = rows.where("main is null or component is null or component != main").withColumn(
         "key", F.explode(F.sequence(F.lit(0), keys - 1))).alias("y")
     sizes = F.col("x.n") + F.col("y.n")
     _, close = _close_enough(F.col("x.sketch"), F.col("y.sketch"), sizes, percent)
@@ -263,19 +291,22 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     an empty result. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    every = checkpointed(described(docs, shingle_counts(docs, size), size, percent))
-    first = F.min("doc_id").alias("doc_id")
-    classes = checkpointed(every.where("doc_id is not null and n > 0").groupBy("set_print").agg(
-        first, *[F.first(c).alias(c) for c in ("n", "prefix_print", "sketch", "full_sketch", "prefix")]))
+    every = checkpointed(described(docs, shingle_counts(docs, size), size, percent).withColumn("row", F.monotonically_increasing_id()))
+    # The first row of each set stands for its class. The copies are left out by their numbers, so sketches and prefixes stay in place.
+    sets = every.where("doc_id is not null and n > 0")
+    first = sets.groupBy("set_print").agg(F.min_by("row", F.struct("doc_id", "row")).alias("first"))
+    copies = checkpointed(sets.select("set_print", "row").join(first, "set_print").where("row != first").select("row"))
+    classes = checkpointed(sets.join(broadcast_if_small(copies), "row", "left_anti").drop("row"))
     groups = classes.groupBy("prefix_print").agg(F.min("doc_id").alias("group_id"))
-    members = checkpointed(classes.join(groups, "prefix_print").select("group_id", "doc_id"))
-    heads = classes.join(members.where("doc_id = group_id").select("group_id"), F.col("doc_id") == F.col("group_id"))
-    rows = heads.select("group_id", "n", F.posexplode("prefix").alias("place", "shingle")).select(
+    members = checkpointed(classes.join(groups, "prefix_print").select("group_id", "doc_id", "prefix_print"))
+    # Few sets share their whole prefix, so the heads of groups are what the other members leave.
+    others = members.where("doc_id != group_id").select("doc_id", "prefix_print")
+    heads = classes.join(broadcast_if_small(others), ["doc_id", "prefix_print"], "left_anti")
+    rows = heads.select(F.col("doc_id").alias("group_id"), "n", F.posexplode("prefix").alias("place", "shingle")).select(
         "group_id", "n", "shingle", (F.col("n") - F.col("place")).alias("left"))
-    shared = checkpointed(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1"))
-    postings = checkpointed(rows.join(broadcast_if_small(shared), "shingle"))
+    postings = shared_postings(rows, percent)
     # Two pairs for each class join most of a crowd; the exact join finds whatever that leaves open.
-    nearest = plausible(neighbour_pairs(postings, members), classes, percent).groupBy("doc_id", "central").agg(
+    nearest = plausible(neighbour_pairs(postings, members, percent), classes, percent).groupBy("doc_id", "central").agg(
         F.min_by("other", F.struct("apart", "other")).alias("other"))
     near = verified(nearest.select(*_ordered("doc_id", "other")).distinct(), classes, docs, size, percent)
     rest = remaining_pairs(postings, members, classes, connected_components(near), percent)

@@ -88,5 +88,18 @@ def test_only_close_pairs_of_long_texts_are_read_again(spark):
     assert {tuple(r) for r in grouped_join.close_pairs(pairs, classes, 90).collect()} == {(0, 1), (5, 6)}
 
 
+def test_only_postings_with_a_group_of_similar_size_stay(spark):
+    rng = random.Random(3)
+    sizes = {0: [90, 100], 1: [50, 100], 2: [7], 3: [40, 40, 40], 4: [10, 100, 1000, 1100]}
+    sizes |= {s: [rng.randint(1, 5000) for _ in range(rng.randint(1, 12))] for s in range(5, 200)}
+    rows = [(100 * s + i, n, s, n) for s, found in sizes.items() for i, n in enumerate(found)]
+    got = grouped_join.shared_postings(spark.createDataFrame(rows, "group_id long, n long, shingle long, left long"), 90).collect()
+    stay = {r.group_id for r in got}
+    near = {g for g, n, s, _ in rows if any(h != g and 100 * min(n, m) >= 90 * max(n, m) for h, m, t, _ in rows if t == s)}
+    assert near <= stay and len(stay) < len(rows) * 0.8
+    assert {g for g in stay if g < 500} == {0, 1, 300, 301, 302, 402, 403}
+    assert {(r.shingle, r.groups) for r in got} <= {(s, len(found)) for s, found in sizes.items()}
+
+
 def test_empty_table(spark):
     assert grouped_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
