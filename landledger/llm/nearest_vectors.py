op10_nearest_embeddings: merge bit masks of the buckets, sum exact products only for the top rows

Symptom: The search took 1,656 CPU seconds per GB of embeddings, 1,459 of them in Python workers.
Evidence: For each query and block, Python walked about 700 small bucket lists (3 of 5 ms), then summed the exact products of all rows within the radius and sorted them to keep 20.
Fix: Each block keeps the near buckets of a substring value as one bit mask, so a query merges eight masks. A matrix product finds the rows that can be among the nearest, and only those are summed exactly and sorted. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 259 -> 212 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 10968 -> 2841 s, shuffle 2.09 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 518 -> 121 s, peak JVM execution memory of a task 275 -> 275 MB; with hot keys, at 0.6 GB of input CPU 220 -> 181 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -84,22 +84,24 @@ def learn_codes(sample: np.ndarray, longest: float, neighbours: int, rounds: int
 
 
 class MultiIndex:
-    """One block of indexed vectors with a bucket list for each code substring."""
+    """One block of indexed vectors with the buckets of each code substring as bit masks over the block's rows.
+
+    ``near[j, v]`` marks all rows whose substring ``j`` lies near the value
+    ``v``, so a query merges one mask for each substring.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, codes: Codes):
         self.ids, self.vectors, self.codes = ids, vectors, codes
-        self.bytes = codes.of(vectors)
-        self.order = np.argsort(self.bytes, axis=0, kind="stable")
-        self.starts = np.array([np.searchsorted(np.sort(self.bytes[:, j]), np.arange(257)) for j in range(SUBSTRINGS)])
+        found = codes.of(vectors)
+        probed = _DISTANCE <= codes.radius // SUBSTRINGS
+        self.near = np.stack([np.packbits(probed.take(found[:, j], axis=1), axis=1) for j in range(SUBSTRINGS)])
+        self.whole = found.view(np.uint64)[:, 0]
 
     def within(self, code: np.ndarray) -> np.ndarray:
         """Positions of all codes within the radius."""
-        found = np.zeros(len(self.ids), bool)
-        for j in range(SUBSTRINGS):
-            for bucket in np.flatnonzero(_DISTANCE[code[j]] <= self.codes.radius // SUBSTRINGS):
-                found[self.order[self.starts[j, bucket]:self.starts[j, bucket + 1], j]] = True
-        at = np.flatnonzero(found)
-        return at[np.bitwise_count(self.bytes[at] ^ code).sum(axis=1) <= self.codes.radius]
+        found = np.bitwise_or.reduce(self.near[np.arange(SUBSTRINGS), code], axis=0)
+        at = np.flatnonzero(np.unpackbits(found, count=len(self.ids)))
+        return at[np.flatnonzero(np.bitwise_count(self.whole[at] ^ code.view(np.uint64)) <= self.codes.radius)]
 
     def search(self, own: int, query: np.ndarray, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` nearest of the block by exact product, ties to smaller ids; all rows if the radius holds too few."""
@@ -107,6 +109,11 @@ class MultiIndex:
         at = at[self.ids[at] != own]
         if len(at) < k:
             at = np.flatnonzero(self.ids != own)
+        if len(at) > k:
+            # A matrix product rounds differently from the sums below, by less than a quarter of ``slack``.
+            rough = self.vectors.take(at, axis=0) @ query
+            slack = 4 * len(query) * np.finfo(float).eps * self.codes.longest * np.linalg.norm(query)
+            at = at[~(rough < np.partition(rough, -k)[-k] - slack)]
         # Summed row by row, so that equal vectors have equal products.
         scores = (self.vectors[at] * query).sum(axis=1)
         best = np.lexsort((self.ids[at], -scores))[:k]
@@ -153,15 +160,14 @@ def nearest_vectors(vectors: DataFrame, k: int = 20, query_step: int = 20, sampl
         "i", every(index_blocks))
 
     def search(key, asked: pd.DataFrame, indexed: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        if len(asked) and len(indexed):
-            codes = Codes(*learned.value)
-            block = MultiIndex(indexed["vec_id"].to_numpy(), np.stack(indexed["embedding"].to_numpy()), codes)
-            wanted = np.stack(asked["embedding"].to_numpy())
-            for own, query, code in zip(asked["vec_id"].to_numpy(), wanted, codes.of(wanted, True)):
-                ids, scores = block.search(own, query, code, k)
-                rows.append(pd.DataFrame({"query_id": own, "vec_id": ids, "score": scores}))
-        return pd.concat(rows) if rows else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        if not len(asked) or not len(indexed):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        codes = Codes(*learned.value)
+        block = MultiIndex(indexed["vec_id"].to_numpy(), np.stack(indexed["embedding"].to_numpy()), codes)
+        wanted, owners = np.stack(asked["embedding"].to_numpy()), asked["vec_id"].to_numpy()
+        ids, scores = zip(*[block.search(*one, k) for one in zip(owners, wanted, codes.of(wanted, True))])
+        return pd.DataFrame({"query_id": np.repeat(owners, [len(found) for found in ids]),
+                             "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
 
     found = queries.groupBy("i", "q").cogroup(index.groupBy("i", "q")).applyInPandas(search, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))

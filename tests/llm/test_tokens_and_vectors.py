@@ -160,6 +160,26 @@ def test_small_odd_vectors_are_ranked_exactly(spark):
     assert nearest_vectors.nearest_vectors(df.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("radius", [0, 7, 20, 30, 64])
+def test_index_ranks_all_codes_within_the_radius(radius):
+    rng = np.random.default_rng(4)
+    vectors = np.concatenate([rng.normal(size=(300, 8)), np.repeat(rng.normal(size=(3, 8)), 40, axis=0), np.full((1, 8), 1e-3)])
+    ids = rng.permutation(len(vectors))
+    codes = nearest_vectors.learn_codes(vectors, np.linalg.norm(vectors, axis=1).max(), 20)
+    codes.radius = radius
+    index = nearest_vectors.MultiIndex(ids, vectors, codes)
+    stored = codes.of(vectors)
+    for own, query, code in zip(ids, vectors, codes.of(vectors, True)):
+        near = np.flatnonzero(np.bitwise_count(stored ^ code).sum(axis=1) <= radius)
+        assert index.within(code).tolist() == near.tolist()
+        others = near[ids[near] != own]
+        others = others if len(others) >= 20 else np.flatnonzero(ids != own)
+        scores = (vectors * query).sum(axis=1)
+        want = sorted((-scores[i], ids[i]) for i in others)[:20]
+        found, products = index.search(own, query, code, 20)
+        assert list(zip(-products, found)) == want
+
+
 def test_recall_of_nearest_vectors(spark):
     df = spark.read.parquet(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1" / "embeddings.parquet"))
     want = exact({r.vec_id: np.array(r.embedding, float) for r in df.collect()}, 20)
