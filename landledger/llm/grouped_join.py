@@ -93,8 +93,8 @@ def folded(bits: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
 
 def described(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
     """Per document: size, prints of its set and of its prefix, the prefix from rare to frequent and the sketches."""
-    # The logarithm of the count comes first, the hash second.
-    level = np.minimum(63, 2 * np.log2(counts + 1)).astype(np.uint64) << np.uint64(58)
+    # The count comes first, as its place among all counts, the hash second.
+    level = np.unique(counts, return_inverse=True)[1].astype(np.uint64) << np.uint64(64 - COUNT_BITS)
     shared = docs.sparkSession.sparkContext.broadcast(level)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +109,7 @@ def described(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> D
                     continue
                 # A set that has `percent` in common with this one has at least this many of its shingles.
                 least = -(-n * percent // 100)
-                order = np.argsort(level[_buckets(found)] | found >> np.uint64(6), kind="stable")
+                order = np.argsort(level[_buckets(found)] | found >> np.uint64(COUNT_BITS), kind="stable")
                 prefix = found[order[:n - least + 1]].view(np.int64)
                 bits = sketch(found)
                 rows.append((n, xxhash.xxh3_128_digest(found.tobytes()), xxhash.xxh3_128_digest(prefix.tobytes(), seed=n),
@@ -243,22 +243,36 @@ def neighbour_pairs(postings: DataFrame, members: DataFrame, percent: int) -> Da
     return met.unionAll(inside).where("doc_id != other").distinct()
 
 
-def remaining_pairs(postings: DataFrame, members: DataFrame, classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def unsettled(postings: DataFrame, members: DataFrame) -> DataFrame:
+    """The postings of shingles at which neighbours are not all there is to compare.
+
+    Most shared shingles are shared by chance, by two groups. These have met as
+    neighbours, unless one of them has several sets.
+    """
+    two = postings.where("groups = 2")
+    several = members.where("doc_id != group_id").select("group_id").distinct()
+    left = two.join(broadcast_if_small(several), "group_id", "left_semi").select("shingle").distinct()
+    return postings.where("groups > 2").unionByName(two.join(broadcast_if_small(left), "shingle", "left_semi"))
+
+
+def remaining_pairs(postings: DataFrame, met: DataFrame, members: DataFrame, classes: DataFrame, components: DataFrame,
+                    percent: int) -> DataFrame:
     """All pairs of classes in different components whose groups share a prefix shingle and may be similar.
 
-    For each shingle, groups that lie wholly in its most frequent component
-    are joined with others only. Sketches rule out pairs inside the join.
+    ``met`` has the plausible pairs of neighbours. For each shingle, groups that
+    lie wholly in its most frequent component are joined with others only.
+    Sketches rule out pairs inside the join.
     """
     placed = checkpointed(members.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "group_id", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     # A group whose members lie in several components has none of its own.
     groups = placed.groupBy("group_id").agg(F.min("component").alias("component"), F.max("component").alias("_most")).select(
         "group_id", F.when(F.col("component") == F.col("_most"), F.col("component")).alias("component"))
-    rows = postings.join(groups, "group_id")
-    known = F.when(F.col("component").isNotNull(), F.struct("count", "component"))
+    rows = checkpointed(unsettled(postings, members)).join(groups, "group_id")
+    placed_in = F.when(F.col("component").isNotNull(), F.struct("count", "component"))
     open_ones = rows.groupBy("shingle", "component").count().groupBy("shingle").agg(
         (F.max(F.col("component").isNull()) | (F.min("component") != F.max("component"))).alias("_open"),
-        F.max_by("component", known).alias("main")).where("_open").drop("_open")
+        F.max_by("component", placed_in).alias("main")).where("_open").drop("_open")
     # A group of several sets has no sketch of its own and is ruled out by its members only.
     single = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("_sets")).where("_sets = 1").join(
         classes.select(F.col("doc_id").alias("group_id"), "sketch"), "group_id").drop("_sets")
@@ -275,8 +289,10 @@ def remaining_pairs(postings: DataFrame, members: DataFrame, classes: DataFrame,
         *_ordered("x.group_id", "y.group_id")).distinct()
     split = groups.where("component is null").select(F.col("group_id").alias("low"), F.col("group_id").alias("high"))
     side = lambda group, name: placed.select(F.col("group_id").alias(group), F.col("doc_id").alias(name), F.col("component").alias(f"{name}_in"))
-    met = pairs.unionAll(split).join(side("low", "doc_id"), "low").join(side("high", "other"), "high").where("doc_id_in != other_in")
-    return plausible(met.select("doc_id", "other"), classes, percent).select(*_ordered("doc_id", "other")).distinct()
+    known = met.select(*_ordered("doc_id", "other")).distinct()
+    apart = pairs.unionAll(known).unionAll(split).join(side("low", "doc_id"), "low").join(side("high", "other"), "high").where(
+        "doc_id_in != other_in")
+    return plausible(apart.select("doc_id", "other"), classes, percent).select(*_ordered("doc_id", "other")).distinct()
 
 
 def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -306,10 +322,10 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
         "group_id", "n", "shingle", (F.col("n") - F.col("place")).alias("left"))
     postings = shared_postings(rows, percent)
     # Two pairs for each class join most of a crowd; the exact join finds whatever that leaves open.
-    nearest = plausible(neighbour_pairs(postings, members, percent), classes, percent).groupBy("doc_id", "central").agg(
-        F.min_by("other", F.struct("apart", "other")).alias("other"))
+    met = checkpointed(plausible(neighbour_pairs(postings, members, percent), classes, percent))
+    nearest = met.groupBy("doc_id", "central").agg(F.min_by("other", F.struct("apart", "other")).alias("other"))
     near = verified(nearest.select(*_ordered("doc_id", "other")).distinct(), classes, docs, size, percent)
-    rest = remaining_pairs(postings, members, classes, connected_components(near), percent)
+    rest = remaining_pairs(postings, met, members, classes, connected_components(near), percent)
     links = near.unionAll(verified(rest, classes, docs, size, percent))
     named = classes.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
         "set_print", F.coalesce("component", "doc_id").alias("component_id"))

@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from landledger.llm import grouped_join
@@ -101,5 +102,24 @@ def test_only_postings_with_a_group_of_similar_size_stay(spark):
     assert {(r.shingle, r.groups) for r in got} <= {(s, len(found)) for s, found in sizes.items()}
 
 
+def test_two_groups_that_have_met_are_not_joined_again(spark):
+    shared = {"met": [1, 2], "crowd": [1, 3, 5], "several": [2, 4], "also met": [3, 5]}
+    postings = spark.createDataFrame([(g, s, len(found)) for s, found in shared.items() for g in found],
+                                     "group_id long, shingle string, groups long")
+    members = spark.createDataFrame([(g, g) for g in range(1, 6)] + [(4, 40)], "group_id long, doc_id long")
+    left = sorted((r.shingle, r.group_id) for r in grouped_join.unsettled(postings, members).collect())
+    assert left == [("crowd", 1), ("crowd", 3), ("crowd", 5), ("several", 2), ("several", 4)]
+
+
+def test_prefixes_hold_the_rarest_shingles_even_if_counts_are_close(spark):
+    text = " ".join(f"w{i}" for i in range(202))
+    found = grouped_join.shingles(text, grouped_join.WordHashes(), 3)
+    counts = np.full(1 << grouped_join.COUNT_BITS, 1000)
+    counts[grouped_join._buckets(found[50:71])] = 990
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    prefix = grouped_join.described(docs, counts, 3, 90).first().prefix
+    assert sorted(prefix) == sorted(found[50:71].view(np.int64).tolist())
+
+
 def test_empty_table(spark):
     assert grouped_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
